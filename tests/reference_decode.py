@@ -1,0 +1,77 @@
+"""Plain-Python restatements of the decoding rules, used as brute-force references."""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow.parquet as pq
+
+INT_RE = re.compile(r"[+-]?[0-9]+")
+FLOAT_RE = re.compile(
+    r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)|"
+    r"(0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?))")
+
+CSV_ORDER = ["measurement_id", "detector_id", "galaxy_id", "astrophysicist_id",
+             "measurement_time", "amplitude_1", "amplitude_2", "amplitude_3"]
+SOH_ORDER = ["measurement_id", "astrophysicist_id", "detector_id", "galaxy_id",
+             "measurement_time", "amplitude_1", "amplitude_2", "amplitude_3"]
+RANGES = {"detector_id": 31, "galaxy_id": 31, "astrophysicist_id": 31, "measurement_time": 63}
+
+
+def parse_int(text, bits):
+    if text is None or not INT_RE.fullmatch(text):
+        return None
+    v = int(text)
+    return v if -(2 ** bits) <= v < 2 ** bits else None
+
+
+def parse_double(text):
+    if text is None:
+        return None
+    t = text.strip("".join(chr(c) for c in range(0x21)))
+    if not FLOAT_RE.fullmatch(t):
+        return None
+    if t.lower().startswith(("0x", "+0x", "-0x")):
+        return float.fromhex(t.rstrip("fFdD"))
+    return float(t.rstrip("fFdD"))
+
+
+def messages(root):
+    return pq.read_table(f"{root}/messages.parquet").to_pylist()
+
+
+def decode_measurement(msg):
+    """(reason, row) for a measurement message, following the topic's layout."""
+    body = msg["body"]
+    if body is None:
+        return "null_body", None
+    sep, order = ("," , CSV_ORDER) if msg["topic"] == "measures.csv" else ("\x01", SOH_ORDER)
+    fields = body.decode("utf-8", "replace").split(sep)
+    if len(fields) < 8:
+        return "short_record", None
+    row = {}
+    for name, text in zip(order, fields):
+        if name == "measurement_id":
+            row[name] = text
+        elif name in RANGES:
+            row[name] = parse_int(text, RANGES[name])
+        else:
+            row[name] = parse_double(text)
+        if row[name] is None:
+            return "bad_value", None
+    return None, row
+
+
+def backfill(root):
+    seen, out = set(), []
+    for m in messages(root):
+        if m["topic"] not in ("measures.csv", "measures.soh"):
+            continue
+        pos = (m["topic"], m["partition"], m["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        reason, row = decode_measurement(m)
+        if reason is None:
+            out.append({"topic": m["topic"], "partition": m["partition"], "offset": m["offset"], **row})
+    return out

@@ -5,7 +5,7 @@ writer schema: a URL header resolved through the caller's registry table (never
 fetched), else a literal schema header, else a configured default.  Schema choice is a
 column expression plus a broadcast join with the (small, size-checked) registry.
 
-Decoding runs in an Arrow-batched pandas UDF, since this Spark build has no Avro
+Decoding runs in an Arrow-batched UDF, since this Spark build has no Avro
 expression: the helper below reads flat records of primitive types and unions with
 null, which is what keyed tables hold.  Parsed schemas are cached per worker.
 """
@@ -16,7 +16,8 @@ import json
 import struct
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,17 +180,23 @@ def _conform(spec: TableSpec, record: dict, key_types: dict) -> tuple[dict, list
 def _decoder_schema(spec: TableSpec) -> T.StructType:
     fields = [T.StructField("reason", T.StringType())]
     fields += [T.StructField(c, _wire_type(spec.type_of(c))) for c in spec.columns]
-    fields.append(T.StructField("unset", T.ArrayType(T.StringType())))
+    fields.append(T.StructField("unset", T.StringType()))
     return T.StructType(fields)
 
 
+_ARROW = {T.LongType: "int64", T.DoubleType: "float64", T.StringType: "string",
+          T.BinaryType: "binary", T.BooleanType: "bool"}
+
+
 def _decode_udf(spec: TableSpec, key_types: dict):
     out_schema = _decoder_schema(spec)
+    arrow_types = [getattr(pa, _ARROW[type(f.dataType)])() if _ARROW[type(f.dataType)] != "bool" else pa.bool_()
+                   for f in out_schema.fields]
 
-    @F.pandas_udf(out_schema)
-    def decode(body: pd.Series, schema_text: pd.Series) -> pd.DataFrame:
-        rows = []
-        for buf, text in zip(body, schema_text):
+    @F.arrow_udf(out_schema)
+    def decode(body: pa.Array, schema_text: pa.Array) -> pa.Array:
+        columns = {f: [] for f in out_schema.fieldNames()}
+        for buf, text in zip(body.to_pylist(), schema_text.to_pylist()):
             row = {"reason": None, "unset": None}
             try:
                 if text is None:
@@ -200,15 +207,17 @@ def _decode_udf(spec: TableSpec, key_types: dict):
                 record = read_datum(schema, bytes(buf))
                 values, unset = _conform(spec, record, key_types)
                 row.update(values)
-                row["unset"] = unset
+                row["unset"] = ",".join(unset)
             except AvroSchemaError:
                 row["reason"] = "unknown_schema"
             except AvroDatumError:
                 row["reason"] = "bad_datum"
             except TypeError:
                 row["reason"] = "type_mismatch"
-            rows.append(row)
-        return pd.DataFrame(rows, columns=out_schema.fieldNames())
+            for name in columns:
+                columns[name].append(row.get(name))
+        arrays = [pa.array(columns[name], type=t) for name, t in zip(out_schema.fieldNames(), arrow_types)]
+        return pa.StructArray.from_arrays(arrays, names=out_schema.fieldNames())
 
     return decode
 
@@ -253,5 +262,6 @@ def avro_rows(msgs: DataFrame, registry: DataFrame, spec: TableSpec, default_url
     cols = [F.col(f"_d.{c}").cast(spec.type_of(c)).alias(c) if not isinstance(spec.type_of(c), T.TimestampType)
             else F.timestamp_micros(F.col(f"_d.{c}")).alias(c) for c in spec.columns]
     return decoded.select(*msgs.columns, "schema_source", "schema_url", *cols,
-                          F.col("_d.unset").alias(UNSET), reason.alias(ERROR),
+                          F.when(F.col("_d.unset") != "", F.split(F.col("_d.unset"), ","))
+                          .otherwise(F.array().cast("array<string>")).alias(UNSET), reason.alias(ERROR),
                           message_seq().alias(SEQ))
