@@ -57,10 +57,7 @@ def test_catalog_import(spark, sf01):
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_dimension_import(spark, request, which):
     root = request.getfixturevalue(which)
-    sql = """SELECT 'detectors' AS table_name, detector_id AS id, detector_name AS name, country AS attribute FROM detectors
-             UNION ALL SELECT 'galaxies', galaxy_id, galaxy_name, galaxy_type FROM galaxies
-             UNION ALL SELECT 'astrophysicists', astrophysicist_id, astrophysicist_name, NULL FROM astrophysicists"""
-    assert_same(g.dimension_import(spark, root), root, sql)
+    assert_same(g.dimension_import(spark, root), root, g.DIMENSION_IMPORT_SQL)
 
 
 def test_master_rebuild_replaces_table(spark, sf01):
@@ -69,17 +66,12 @@ def test_master_rebuild_replaces_table(spark, sf01):
 
 
 def test_flagged_wave_export_lines(spark, sf01):
-    sql = f"""SELECT concat_ws(chr(1), coalesce(galaxy_name, '\\N'), coalesce(galaxy_type, '\\N'),
-                coalesce(detector_name, '\\N'), coalesce(country, '\\N'), coalesce(astrophysicist_name, '\\N'),
-                coalesce(measurement_id, '\\N'), coalesce(amplitude_1::VARCHAR, '\\N'),
-                coalesce(amplitude_2::VARCHAR, '\\N'), coalesce(amplitude_3::VARCHAR, '\\N'), flag) AS line
-              FROM ({m.MASTER_TABLE_SQL}) WHERE flag = 'Y'"""
-    assert_same(g.flagged_wave_export(spark, sf01), sf01, sql)
+    assert_same(g.flagged_wave_export(spark, sf01), sf01, g.FLAGGED_WAVE_EXPORT_SQL)
 
 
 def test_wave_report_workflow(spark, sf01):
     assert_same(g.wave_report_workflow(spark, sf01, name="wavelake_test.master2"), sf01,
-                f"SELECT * FROM ({m.MASTER_TABLE_SQL}) WHERE flag = 'Y'")
+                g.WAVE_REPORT_WORKFLOW_SQL)
 
 
 def test_workflow_stops_on_failed_import(spark, scratch):

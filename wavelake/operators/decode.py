@@ -236,7 +236,7 @@ def header_keyed_rows(msgs: DataFrame, key_header: str = "key", key_col: str = "
     """
     value = last_header(key_header)
     return msgs.select(
-        *msgs.columns,
+        *[c for c in msgs.columns if c not in (key_col, payload_col)],
         utf8_text(value).alias(key_col),
         F.col("body").alias(payload_col),
         F.when(~has_header(key_header), F.lit("missing_key"))
@@ -248,7 +248,7 @@ def header_keyed_rows(msgs: DataFrame, key_header: str = "key", key_col: str = "
 def payload_rows(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
     """The body as one binary column; headers and message keys are dropped."""
     return msgs.select(
-        *msgs.columns,
+        *[c for c in msgs.columns if c != payload_col],
         F.col("body").alias(payload_col),
         F.when(F.col("body").isNull(), F.lit("null_body")).alias(ERROR),
         message_seq().alias(SEQ),
