@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 
 INT_RE = re.compile(r"[+-]?[0-9]+")
@@ -75,3 +77,104 @@ def backfill(root):
         if reason is None:
             out.append({"topic": m["topic"], "partition": m["partition"], "offset": m["offset"], **row})
     return out
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+LONG_MAX = 2 ** 63 - 1
+JAVA_LINE_BREAKS = "\n\r\u0085\u2028\u2029"
+
+
+def table(root, name):
+    return pq.read_table(f"{root}/{name}.parquet").to_pylist()
+
+
+def distinct_positions(msgs):
+    seen, out = set(), []
+    for m in msgs:
+        pos = (m["topic"], m["partition"], m["offset"])
+        if pos not in seen:
+            seen.add(pos)
+            out.append(m)
+    return out
+
+
+def topic_messages(root, *topics):
+    return distinct_positions([m for m in messages(root) if m["topic"] in topics])
+
+
+def order_key(m):
+    return (m["ts"], m["partition"], m["offset"])
+
+
+def epoch_ms(ts):
+    return (ts - EPOCH) // dt.timedelta(milliseconds=1)
+
+
+def decoded(root):
+    out = []
+    for m in topic_messages(root, "measures.csv", "measures.soh"):
+        reason, row = decode_measurement(m)
+        if reason is None:
+            out.append((m, row))
+    return out
+
+
+def is_wave(row):
+    return row["amplitude_1"] > 0.995 and row["amplitude_2"] < 0.005 and row["amplitude_3"] > 0.995
+
+
+def last_header(m, name):
+    vals = [h["value"] for h in (m["headers"] or []) if h["key"] == name]
+    return vals[-1] if vals else None
+
+
+def has_header(m, name):
+    return any(h["key"] == name for h in (m["headers"] or []))
+
+
+READING_RE = re.compile(
+    r"\|(?P<id>-?\d+),(?P<det>-?\d+),(?P<ch>-?\d+),(?P<gal>-?\d+),(?P<us>-?\d+),"
+    r"(?P<raw>[^,|]*),(?P<site>[^,|]*),(?P<cal>[^,|]*),(?P<gain>[^,|]*),(?P<amp>[^,|]*)\|")
+
+
+def reading_changes(root):
+    """[(order, values, unset)] for every regex match, in message order."""
+    out = []
+    for m in topic_messages(root, "readings.regex"):
+        if m["body"] is None:
+            continue
+        text = m["body"].decode("utf-8", "replace")
+        for i, g in enumerate(READING_RE.finditer(text)):
+            vals, unset = {}, set()
+            for col, grp, bits in (("reading_id", "id", 63), ("detector_id", "det", 7), ("channel", "ch", 15),
+                                   ("galaxy_id", "gal", 31)):
+                vals[col] = parse_int(g[grp], bits)
+            us = parse_int(g["us"], 63)
+            vals["sample_time"] = None if us is None else EPOCH + dt.timedelta(microseconds=us)
+            vals["raw"] = g["raw"].encode("utf-8")
+            vals["site"] = g["site"]
+            vals["calibrated"] = g["cal"].lower() == "true"
+            gain = parse_double(g["gain"])
+            with np.errstate(over="ignore"):
+                vals["gain"] = None if gain is None else float(np.float32(gain))
+            vals["amplitude"] = parse_double(g["amp"])
+            for k, v in list(vals.items()):
+                if v is None:
+                    unset.add(k)
+            unset.add("note")
+            out.append(((m["ts"], m["partition"], m["offset"], i), vals, unset))
+    return out
+
+
+def merge(base_rows, changes, key, columns, mode):
+    """Apply ordered changes to base rows: 'insert' keeps first writes, 'upsert' set columns."""
+    table_ = {r[key]: dict(r) for r in base_rows}
+    for _, vals, unset in sorted(changes, key=lambda c: c[0]):
+        k = vals[key]
+        if k in table_:
+            if mode == "upsert":
+                for c in columns:
+                    if c not in unset:
+                        table_[k][c] = vals[c]
+            continue
+        table_[k] = {c: (None if c in unset else vals.get(c)) for c in columns}
+    return list(table_.values())
