@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from wavelake.functions.coerce import utf8_text
 from wavelake.functions.keys import utc_day, utc_hour_start_of_millis
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
-from wavelake.operators import avro, cells as cell_ops, decode, messages, waves
+from wavelake.operators import cells as cell_ops, decode, waves
 from wavelake.operators.decode import ERROR
 from wavelake.operators.joins import broadcast_if_small
 from wavelake.operators.keyed import SEQ
@@ -151,15 +151,6 @@ def preview_hook(log_root: str, decoder, n: int = 10):
     return hook, previews
 
 
-def offset_range_hook(log_root: str):
-    """After each batch, record the topic, partition and offset range it read."""
-    ranges = BatchLog(log_root)
-
-    def hook(batch: DataFrame, batch_id: int):
-        ranges.write(messages.offset_ranges(batch), batch_id)
-    return hook, ranges
-
-
 def _work(spark, work, name):
     return work or work_dir(spark, name)
 
@@ -251,11 +242,13 @@ def soh_measurement_cell_stream(spark: SparkSession, root: str, work: str | None
 
 
 def keyvalue_cell_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """U+0001 messages split into row key and value, put into the existing cell table."""
+    """U+0001 messages split into row key and value, put into the existing cell table.
+
+    The job records each micro-batch's offset ranges (``job.offset_ranges()``) and keeps
+    messages without a separator in its rejects.
+    """
     work = _work(spark, work, "keyvalue_cell_stream")
     job = KeyedStreamJob(spark, work, CELLS_SPEC, "put", keyvalue_cell_decoder, base=load(spark, root, "cells"))
-    hook, _ = offset_range_hook(f"{work}/offset_ranges")
-    job.after_batch.append(hook)
     job.run(message_source(spark, root, topics.SOH_TOPIC))
     return job.current()
 
@@ -299,15 +292,23 @@ def message_landing(spark: SparkSession, root: str, work: str | None = None) ->
 
 
 def decoded_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Good decoded records of both measurement topics, as a stream."""
+    """Good decoded records of both measurement topics, as a stream, with the UTC ``day``.
+
+    ``day`` comes from the message time, which redelivered copies share, so append-once
+    sinks can compare a batch only with the earlier rows of the same topic and day.
+    """
     stream = message_source(spark, root, [topics.CSV_TOPIC, topics.SOH_TOPIC])
     good = topics.measurement_messages(stream).where(F.col(ERROR).isNull())
-    return good.select(*POSITION, *STREAM_MEASUREMENT_COLUMNS, "ts")
+    return good.select(*POSITION, *STREAM_MEASUREMENT_COLUMNS, "ts", utc_day(F.col("ts")).alias("day"))
+
+
+def _position_sink(spark: SparkSession, work: str) -> AppendOnceSink:
+    return AppendOnceSink(spark, work, partition_by=("topic", "day"))
 
 
 def stream_wave_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Every decoded measurement that is a wave in double precision, alerted once."""
-    sink = AppendOnceSink(spark, _work(spark, work, "stream_wave_alerts"))
+    sink = _position_sink(spark, _work(spark, work, "stream_wave_alerts"))
     sink.run(decoded_stream(spark, root).where(wave_predicate(as_double=True)))
     return sink.read().select(*POSITION, *STREAM_MEASUREMENT_COLUMNS, "ts")
 
@@ -318,8 +319,8 @@ def stream_master_append(spark: SparkSession, root: str, work: str | None = None
             "astrophysicist_id": load(spark, root, "astrophysicists")}
     dims = {k: broadcast_if_small(v) for k, v in dims.items()}
     enriched = waves.star_join(decoded_stream(spark, root), dims).withColumn("flag", wave_flag_expr(as_double=True))
-    sink = AppendOnceSink(spark, _work(spark, work, "stream_master_append"))
-    sink.run(enriched.select(*POSITION, *MASTER_COLUMNS, "measurement_time"))
+    sink = _position_sink(spark, _work(spark, work, "stream_master_append"))
+    sink.run(enriched.select(*POSITION, "day", *MASTER_COLUMNS, "measurement_time"))
     return sink.read().select(*MASTER_COLUMNS, "measurement_time")
 
 
@@ -330,9 +331,9 @@ def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None)
     the counts are an aggregation over the kept rows, so they are current after every batch.
     """
     slim = decoded_stream(spark, root).select(
-        *POSITION, "detector_id", utc_hour_start_of_millis(F.col("measurement_time")).alias("hour_start"),
+        *POSITION, "day", "detector_id", utc_hour_start_of_millis(F.col("measurement_time")).alias("hour_start"),
         is_wave(as_double=True).alias("wave"))
-    sink = AppendOnceSink(spark, _work(spark, work, "hourly_wave_counts"))
+    sink = _position_sink(spark, _work(spark, work, "hourly_wave_counts"))
     sink.run(slim)
     return (sink.read().groupBy("detector_id", "hour_start")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("wave").cast("bigint").alias("waves")))

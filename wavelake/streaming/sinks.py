@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from wavelake.operators import cells as cell_ops
 from wavelake.operators import keyed
 from wavelake.operators.decode import ERROR
+from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
 from wavelake.streaming.topic import run_available
 
@@ -101,9 +102,14 @@ class KeyedStreamJob:
             self.operation = validate_options(self.root, self.operation)
         self.changes = BatchLog(f"{self.root}/changes")
         self.rejects_log = BatchLog(f"{self.root}/rejects")
+        self.ranges_log = BatchLog(f"{self.root}/offset_ranges")
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        ranges = (batch.groupBy("topic", "partition")
+                  .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+                       F.count(F.lit(1)).alias("events")))
+        self.ranges_log.write(ranges, batch_id)
         changes, rejects = self.decoder(batch)
         if self.on_error == "fail" and rejects.limit(1).count() > 0:
             raise ValueError(f"batch {batch_id} has undecodable messages")
@@ -135,6 +141,23 @@ class KeyedStreamJob:
             return keyed.insert_ignore(self.base, changes, self.spec)
         return keyed.upsert_partial(self.base, changes, self.spec)
 
+    def offset_ranges(self) -> DataFrame | None:
+        """Per micro-batch: topic, partition, first offset, one past the last, events read."""
+        return self.ranges_log.read(self.spark)
+
+    def sink_metrics(self, batch_size: int = 100) -> DataFrame:
+        """Full, underfull and empty sink batches and events drained over the run.
+
+        Each micro-batch is drained ``batch_size`` events at a time; a micro-batch that read
+        nothing counts as one empty batch.
+        """
+        ranges = self.offset_ranges()
+        if ranges is None:
+            per_batch = self.spark.createDataFrame([], "batch long, events long")
+        else:
+            per_batch = ranges.groupBy(BATCH).agg(F.sum("events").alias("events"))
+        return batch_metrics_rollup(per_batch, batch_size)
+
     def rejects(self) -> DataFrame:
         """Quarantined messages, once per topic position."""
         rows = self.rejects_log.read(self.spark)
