@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tests.oracle import assert_same, duck, norm, rows_of_duck, rows_of_spark
+from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 from wavelake.plans import ingest as g
 from wavelake.plans import measurements as m
 from wavelake.sources.imports import range_slices
