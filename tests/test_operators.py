@@ -236,3 +236,34 @@ def test_sink_options_are_validated():
         validate_options(None, "insert")
     with pytest.raises(ValueError):
         validate_options("t", "delete")
+
+
+def test_keyed_job_replay_is_harmless(spark, scratch):
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "replay-job"), KEYED_PAYLOAD_SPEC, "upsert", keyed_payload_decoder)
+    key = [{"key": "key", "value": b"k"}]
+    first = msgs(spark, ["v1", "v2"], headers={0: key, 1: key})
+    second = spark.createDataFrame([("t", 0, 9, TS + dt.timedelta(hours=1), None, b"v3", key)], MESSAGES)
+    job.process(first, 0)
+    job.process(first, 0)
+    assert [(r.key, bytes(r.payload)) for r in job.current().collect()] == [("k", b"v2")]
+    job.process(second, 1)
+    job.process(second, 1)
+    assert [(r.key, bytes(r.payload)) for r in job.current().collect()] == [("k", b"v3")]
+    assert job.offset_ranges().count() == 2
+    metrics = job.sink_metrics(batch_size=2).first()
+    assert (metrics.events_drained, metrics.full_batches, metrics.underfull_batches) == (3, 1, 1)
+
+
+def test_sample_percent_by_key_keeps_copies_together(spark):
+    from wavelake.sources.imports import sample_percent
+
+    df = spark.createDataFrame([(f"id{i % 500}",) for i in range(5000)], "id string")
+    kept = sample_percent(df, 10.0, key="id").groupBy("id").count().collect()
+    assert all(r["count"] == 10 for r in kept) and 20 <= len(kept) <= 80
+    assert sample_percent(df, 10.0, key="id").count() == sample_percent(df, 10.0, key="id").count()

@@ -89,3 +89,20 @@ def parse_text(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DecimalType):
         return lenient_decimal(text, dtype)
     raise TypeError(f"no text coercion for {dtype.simpleString()}")
+
+
+def coerce_columns(df, spec, text_columns: dict | None = None):
+    """Type text columns into ``spec``'s column types (NULL where a value is not valid).
+
+    ``text_columns`` maps a table column to the text column holding it (default: the
+    same name); table columns without text become typed NULLs.
+    """
+    text_columns = text_columns or {}
+    out = []
+    for f in spec.schema.fields:
+        source = text_columns.get(f.name, f.name)
+        if source in df.columns:
+            out.append(parse_text(F.col(source), f.dataType).alias(f.name))
+        else:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*out)
