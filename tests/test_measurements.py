@@ -106,3 +106,9 @@ def test_sampled_wave_estimate_bounds(spark, sf01):
     assert abs(r.estimated_waves - w) <= 5 * math.sqrt(100 * w) + 500
     again = m.sampled_wave_estimate(spark, sf01, seed=7).first()
     assert again == r
+
+
+def test_nan_amplitude_is_never_a_double_wave(spark):
+    df = spark.createDataFrame([(float("nan"), 0.001, 0.999), (0.999, float("nan"), 0.999), (0.999, 0.001, float("inf"))],
+                               "amplitude_1 double, amplitude_2 double, amplitude_3 double")
+    assert [r.flag for r in waves.wave_flag(df, as_double=True).collect()] == ["N", "N", "Y"]

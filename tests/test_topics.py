@@ -62,3 +62,24 @@ def test_quarantine_reasons(spark, sf01):
     for p in bad:
         reason = ref.decode_measurement(msgs[p])[0]
         assert reason == next(r.reason for r in rows if (r.topic, r.partition, r.offset) == p)
+
+
+def test_wave_verdict_disagreement(spark, sf01):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    def dec(x):
+        if x != x or abs(x) == float("inf") or abs(x) >= 1000:
+            return None
+        return Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+    want = set()
+    for m, r in ref.decoded(sf01):
+        a1, a2, a3 = r["amplitude_1"], r["amplitude_2"], r["amplitude_3"]
+        as_double = a1 > 0.995 and a2 < 0.005 and a3 > 0.995
+        d1, d2, d3 = dec(a1), dec(a2), dec(a3)
+        as_decimal = (None not in (d1, d2, d3) and d1 > Decimal("0.995") and d2 < Decimal("0.005")
+                      and d3 > Decimal("0.995"))
+        if as_double != as_decimal:
+            want.add((m["topic"], m["partition"], m["offset"], as_double))
+    got = {(r.topic, r.partition, r.offset, r.wave_as_double) for r in t.wave_verdict_disagreement(spark, sf01).collect()}
+    assert got == want and len(got) > 0

@@ -25,11 +25,17 @@ def _literal(value, as_double: bool) -> Column:
 
 
 def wave_predicate(high=HIGH, low=LOW, as_double: bool = False, prefix: str = "") -> Column:
-    """``a1 > high AND a2 < low AND a3 > high``; NULL when an amplitude is NULL."""
+    """``a1 > high AND a2 < low AND a3 > high``; NULL when an amplitude is NULL.
+
+    Spark orders NaN above every double, while the JVM comparison is false for NaN; as
+    doubles, a NaN amplitude therefore never makes a wave.
+    """
     hi, lo = _literal(high, as_double), _literal(low, as_double)
-    return ((F.col(f"{prefix}amplitude_1") > hi)
-            & (F.col(f"{prefix}amplitude_2") < lo)
-            & (F.col(f"{prefix}amplitude_3") > hi))
+    a1, a2, a3 = (F.col(f"{prefix}amplitude_{i}") for i in (1, 2, 3))
+    cond = (a1 > hi) & (a2 < lo) & (a3 > hi)
+    if as_double:
+        cond = cond & ~F.isnan(a1) & ~F.isnan(a3)
+    return cond
 
 
 def wave_flag_expr(high=HIGH, low=LOW, as_double: bool = False) -> Column:

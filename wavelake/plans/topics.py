@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelake.functions.predicates import wave_predicate
 from wavelake.operators import avro, decode, keyed, messages
 from wavelake.operators.decode import ERROR, RegexSpec
 from wavelake.plans.tables import load
@@ -178,3 +179,23 @@ def avro_schema_usage(spark: SparkSession, root: str) -> DataFrame:
     chosen = avro.schema_choice(msgs, load(spark, root, "schema_registry"), DEFAULT_READING_SCHEMA)
     return (chosen.groupBy("schema_source", "schema_url")
             .agg(F.count(F.lit(1)).alias("messages"), F.bool_and("known").alias("known")))
+
+
+def wave_verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded stream measurements whose wave verdict depends on the comparison type.
+
+    Streams compare amplitudes as doubles; the batch tables store them as DECIMAL(7,4),
+    rounded half up.  A reading such as 0.99504 is a wave as a double and not after
+    rounding.  Lists each such message with both verdicts, to size how many alerts the
+    two paths disagree on.
+    """
+    rows = decoded_measurements(load(spark, root, "messages").where(F.col("topic").isin(CSV_TOPIC, SOH_TOPIC)))
+    as_decimal = rows.select(*rows.columns, *[F.col(c).try_cast("decimal(7,4)").alias(f"_dec_{c}")
+                                              for c in ("amplitude_1", "amplitude_2", "amplitude_3")])
+    double_wave = wave_predicate(as_double=True)
+    decimal_wave = wave_predicate(prefix="_dec_")
+    out = as_decimal.select(
+        *POSITION, "measurement_id", "amplitude_1", "amplitude_2", "amplitude_3",
+        F.coalesce(double_wave, F.lit(False)).alias("wave_as_double"),
+        F.coalesce(decimal_wave, F.lit(False)).alias("wave_as_decimal"))
+    return out.where(F.col("wave_as_double") != F.col("wave_as_decimal"))
