@@ -267,3 +267,22 @@ def test_sample_percent_by_key_keeps_copies_together(spark):
     kept = sample_percent(df, 10.0, key="id").groupBy("id").count().collect()
     assert all(r["count"] == 10 for r in kept) and 20 <= len(kept) <= 80
     assert sample_percent(df, 10.0, key="id").count() == sample_percent(df, 10.0, key="id").count()
+
+
+def test_keyed_job_compaction(spark, scratch):
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "compact-job"), KEYED_PAYLOAD_SPEC, "insert", keyed_payload_decoder)
+    key = [{"key": "key", "value": b"k"}]
+    other = [{"key": "key", "value": b"j"}]
+    job.process(msgs(spark, ["v1"], headers={0: key}), 0)
+    assert job.compact() == 0
+    job.process(spark.createDataFrame([("t", 0, 5, TS + dt.timedelta(hours=1), None, b"v2", key),
+                                       ("t", 0, 6, TS + dt.timedelta(hours=1), None, b"w", other)], MESSAGES), 1)
+    assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("j", b"w"), ("k", b"v1")]
+    assert job.compact() == 1 and job.compact() == 1
+    assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("j", b"w"), ("k", b"v1")]

@@ -8,8 +8,8 @@ stream checkpoint lives inside the table folder, so table and offsets move toget
 * :class:`BatchLog` is that per-batch folder;
 * :class:`KeyedStreamJob` decodes each batch into changes and quarantined messages; the
   keyed table is the merge (insert, upsert, partial upsert or cell put) of a base table
-  with all logged changes, computed on read as one keyed aggregation, and can be
-  compacted into a new base;
+  with all logged changes, computed on read as one keyed aggregation; a snapshot taken
+  by ``compact`` bounds that read to the batches after it;
 * :class:`AppendOnceSink` appends rows at most once per key (a topic position), dropping
   redelivered copies within a batch and against earlier batches.
 """
@@ -103,6 +103,7 @@ class KeyedStreamJob:
         self.changes = BatchLog(f"{self.root}/changes")
         self.rejects_log = BatchLog(f"{self.root}/rejects")
         self.ranges_log = BatchLog(f"{self.root}/offset_ranges")
+        self.snapshots = f"{self.root}/snapshots"
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -128,18 +129,30 @@ class KeyedStreamJob:
     def logged_changes(self) -> DataFrame | None:
         return self.changes.read(self.spark)
 
+    def _latest_snapshot(self) -> tuple[int | None, DataFrame | None]:
+        try:
+            snaps = self.spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None, None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
     def current(self) -> DataFrame:
-        """The keyed table: the base merged with every logged change."""
+        """The keyed table: the latest snapshot (else the base) merged with later changes."""
+        upto, snapshot = self._latest_snapshot()
+        base = snapshot if snapshot is not None else self.base
         changes = self.logged_changes()
+        if changes is not None and upto is not None:
+            changes = changes.where(F.col(BATCH) > upto)
         if changes is None:
-            if self.base is not None:
-                return self.base.select(*self.spec.columns)
+            if base is not None:
+                return base.select(*self.spec.columns)
             return self.spark.createDataFrame([], self.spec.schema)
         if self.operation == "put":
-            return cell_ops.put_cells(self.base, changes).select(*self.spec.columns)
+            return cell_ops.put_cells(base, changes).select(*self.spec.columns)
         if self.operation == "insert":
-            return keyed.insert_ignore(self.base, changes, self.spec)
-        return keyed.upsert_partial(self.base, changes, self.spec)
+            return keyed.insert_ignore(base, changes, self.spec)
+        return keyed.upsert_partial(base, changes, self.spec)
 
     def offset_ranges(self) -> DataFrame | None:
         """Per micro-batch: topic, partition, first offset, one past the last, events read."""
@@ -168,10 +181,24 @@ class KeyedStreamJob:
             return self.spark.createDataFrame([], schema)
         return rows.drop(BATCH).dropDuplicates(POSITION)
 
-    def compact(self, target: str) -> DataFrame:
-        """Write the current table as a new base at ``target`` and return it."""
-        self.current().write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+    def compact(self) -> int | None:
+        """Snapshot the current table as of the last logged batch; returns that batch id.
+
+        Later reads start from the snapshot and merge only the batches after it, which
+        bounds the work of a read however long the stream has run.  A snapshot that
+        already exists for that batch is left as it is.
+        """
+        changes = self.logged_changes()
+        if changes is None:
+            return None
+        upto = changes.agg(F.max(BATCH)).first()[0]
+        latest, _ = self._latest_snapshot()
+        if latest is not None and latest >= upto:
+            return latest
+        (self.current().withColumn("upto", F.lit(upto).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upto").parquet(self.snapshots))
+        return upto
 
 
 @dataclass
