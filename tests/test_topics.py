@@ -83,3 +83,57 @@ def test_wave_verdict_disagreement(spark, sf01):
             want.add((m["topic"], m["partition"], m["offset"], as_double))
     got = {(r.topic, r.partition, r.offset, r.wave_as_double) for r in t.wave_verdict_disagreement(spark, sf01).collect()}
     assert got == want and len(got) > 0
+
+
+def _reference_quarantine(root):
+    from wavelake.operators import avro
+    from wavelake.schemas import READINGS_SPEC
+
+    registry = {r["schema_url"]: r["schema_text"] for r in ref.table(root, "schema_registry")}
+    out = {}
+    for m in ref.distinct_positions(ref.messages(root)):
+        pos, topic_ = (m["topic"], m["partition"], m["offset"]), m["topic"]
+        reason = None
+        if topic_ in ("measures.csv", "measures.soh"):
+            reason = ref.decode_measurement(m)[0]
+        elif topic_ == "readings.regex":
+            if m["body"] is None or not ref.READING_RE.search(m["body"].decode("utf-8", "replace")):
+                reason = "no_match"
+        elif topic_ == "readings.avro":
+            if ref.has_header(m, avro.URL_HEADER):
+                text = registry.get(ref.last_header(m, avro.URL_HEADER).decode("utf-8", "replace"))
+            elif ref.has_header(m, avro.LITERAL_HEADER):
+                text = ref.last_header(m, avro.LITERAL_HEADER).decode("utf-8", "replace")
+            else:
+                text = registry.get("registry:readings/v1")
+            try:
+                if text is None:
+                    raise avro.AvroSchemaError("unknown")
+                schema = avro.parse_schema(text)
+                if m["body"] is None:
+                    raise avro.AvroDatumError("null")
+                avro._conform(READINGS_SPEC, avro.read_datum(schema, m["body"]), {"reading_id": {"long"}})
+            except avro.AvroSchemaError:
+                reason = "unknown_schema"
+            except avro.AvroDatumError:
+                reason = "bad_datum"
+            except TypeError:
+                reason = "type_mismatch"
+        elif topic_ == "payloads.keyed":
+            if not ref.has_header(m, "key"):
+                reason = "missing_key"
+            elif m["body"] is None:
+                reason = "null_body"
+        if reason is not None:
+            out[pos] = (reason, m["body"])
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_quarantine_matches_reference(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = {(r.topic, r.partition, r.offset): (r.reason, None if r.body is None else bytes(r.body))
+           for r in t.decode_quarantine(spark, root).collect()}
+    want = _reference_quarantine(root)
+    assert got == want
+    assert {v[0] for v in want.values()} >= {"no_match", "unknown_schema", "type_mismatch", "missing_key", "short_record"}
