@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests import reference_decode as ref
+from tests import brute as ref
 from wavelake.functions.coerce import jvm_double, parse_text, strict_integer
 from wavelake.operators import avro, cells, decode, keyed
 from wavelake.operators.publish import publish_lines

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference_decode as ref
+from tests import brute as ref
 from tests.oracle import norm
 from wavelake.operators import avro
 from wavelake.plans import layout, streams

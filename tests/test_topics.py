@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests import reference_decode as ref
+from tests import brute as ref
 from tests.oracle import assert_same, norm
 from wavelake.plans import cells as c
 from wavelake.plans import topics as t
@@ -64,7 +64,7 @@ def test_quarantine_reasons(spark, sf01):
         assert reason == next(r.reason for r in rows if (r.topic, r.partition, r.offset) == p)
 
 
-def test_wave_verdict_disagreement(spark, sf01):
+def test_wave_precision_disagreement(spark, sf01):
     from decimal import ROUND_HALF_UP, Decimal
 
     def dec(x):
@@ -81,11 +81,11 @@ def test_wave_verdict_disagreement(spark, sf01):
                       and d3 > Decimal("0.995"))
         if as_double != as_decimal:
             want.add((m["topic"], m["partition"], m["offset"], as_double))
-    got = {(r.topic, r.partition, r.offset, r.wave_as_double) for r in t.wave_verdict_disagreement(spark, sf01).collect()}
+    got = {(r.topic, r.partition, r.offset, r.wave_as_double) for r in t.wave_precision_disagreement(spark, sf01).collect()}
     assert got == want and len(got) > 0
 
 
-def _reference_quarantine(root):
+def _brute_quarantine(root):
     from wavelake.operators import avro
     from wavelake.schemas import READINGS_SPEC
 
@@ -130,10 +130,10 @@ def _reference_quarantine(root):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_quarantine_matches_reference(spark, request, which):
+def test_quarantine_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     got = {(r.topic, r.partition, r.offset): (r.reason, None if r.body is None else bytes(r.body))
            for r in t.decode_quarantine(spark, root).collect()}
-    want = _reference_quarantine(root)
+    want = _brute_quarantine(root)
     assert got == want
     assert {v[0] for v in want.values()} >= {"no_match", "unknown_schema", "type_mismatch", "missing_key", "short_record"}

@@ -181,12 +181,12 @@ def avro_schema_usage(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.bool_and("known").alias("known")))
 
 
-def wave_verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded stream measurements whose wave verdict depends on the comparison type.
+def wave_precision_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded stream measurements whose wave flag depends on the comparison type.
 
     Streams compare amplitudes as doubles; the batch tables store them as DECIMAL(7,4),
     rounded half up.  A reading such as 0.99504 is a wave as a double and not after
-    rounding.  Lists each such message with both verdicts, to size how many alerts the
+    rounding.  Lists each such message with both flags, to size how many alerts the
     two paths disagree on.
     """
     rows = decoded_measurements(load(spark, root, "messages").where(F.col("topic").isin(CSV_TOPIC, SOH_TOPIC)))
