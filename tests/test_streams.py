@@ -276,3 +276,23 @@ def test_avro_decoder_reads_known_datums():
         avro.read_datum(schema, bytes.fromhex("0000000000"))
     with pytest.raises(avro.AvroDatumError):
         avro.read_datum(schema, bytes.fromhex("00000000000000000000020e68656c6c6f203000"))
+
+
+def test_line_publisher_stream(spark, scratch):
+    folder = work(scratch, "line-feed")
+    os.makedirs(folder)
+    for i, chunk in enumerate((["a", "b", "c"], ["d", "e", "", "f", "g", "h", "a"])):
+        with open(os.path.join(folder, f"lines-{i}.txt"), "w") as fh:
+            fh.write("\n".join(chunk) + "\n")
+        os.utime(os.path.join(folder, f"lines-{i}.txt"), (1_000_000 + i, 1_000_000 + i))
+    publisher = layout.LinePublisher(spark, work(scratch, "line-topic"), partitions=3)
+    publisher.run(spark.readStream.option("maxFilesPerTrigger", 1).text(folder))
+    got = publisher.messages().collect()
+    assert Counter(bytes(m.body).decode() for m in got) == Counter(["a", "b", "c", "d", "e", "", "f", "g", "h", "a"])
+    by_part = {}
+    for m in got:
+        by_part.setdefault(m.partition, []).append(m.offset)
+    assert all(sorted(o) == list(range(len(o))) for o in by_part.values())
+    batch = spark.read.text(os.path.join(folder, "lines-1.txt"))
+    publisher.process(batch, 1)
+    assert sorted((m.partition, m.offset) for m in publisher.messages().collect()) == sorted((m.partition, m.offset) for m in got)

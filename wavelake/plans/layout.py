@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavelake.operators import custom, messages
 from wavelake.operators.publish import publish_lines
@@ -11,6 +12,8 @@ from wavelake.plans import topics
 from wavelake.plans.tables import load
 from wavelake.session import work_dir
 from wavelake.sources.landing import key_clustered_write as clustered_write
+from wavelake.streaming.sinks import BatchLog
+from wavelake.streaming.topic import run_available
 
 TOPIC_PARTITIONS = 5
 
@@ -54,3 +57,32 @@ def key_clustered_write(spark: SparkSession, root: str, path: str | None = None,
 
 
 KEY_CLUSTERED_WRITE_SQL = "SELECT * FROM readings"
+
+
+class LinePublisher:
+    """Publish a stream of text lines to a file topic, micro-batch by micro-batch.
+
+    Each batch's messages continue after the offsets that earlier batches wrote to each
+    partition, and go into the batch's own ``batch=N`` folder, so a replayed batch gets the
+    same offsets and replaces its own output.
+    """
+
+    def __init__(self, spark: SparkSession, topic_path: str, partitions: int = TOPIC_PARTITIONS,
+                 line_col: str = "value"):
+        self.spark = spark
+        self.log = BatchLog(topic_path)
+        self.partitions = partitions
+        self.line_col = line_col
+        self.checkpoint = f"{topic_path}_checkpoint"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        prior = self.log.read(self.spark)
+        existing = None if prior is None else prior.where(F.col("batch") < batch_id).select("partition", "offset")
+        self.log.write(publish_lines(batch, self.partitions, existing, self.line_col), batch_id)
+
+    def run(self, lines_stream: DataFrame):
+        writer = lines_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+        return run_available(writer)
+
+    def messages(self) -> DataFrame:
+        return self.spark.read.parquet(self.log.root).drop("batch")
