@@ -7,7 +7,9 @@ Static tables (dimensions, the schema registry, the current keyed table) are rea
 and joined as broadcasts when their size is proven small.
 
 ``root`` holds the input tables; stream state and outputs go under ``work`` (by default a
-fresh folder below the session's shared checkpoint folder).
+fresh folder below the session's shared checkpoint folder).  Every job reads the envelope
+files under ``root`` unless given ``source``, any stream of envelopes (for example
+:func:`wavelake.streaming.topic.kafka_stream` with ``max_offsets_per_trigger=100``).
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from wavelake.functions.keys import utc_day, utc_hour_start_of_millis
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
 from wavelake.operators import cells as cell_ops, decode, waves
 from wavelake.operators.decode import ERROR
-from wavelake.operators.joins import broadcast_if_small
 from wavelake.operators.keyed import SEQ
 from wavelake.plans import topics
 from wavelake.plans.tables import load
@@ -155,6 +156,15 @@ def _work(spark, work, name):
     return work or work_dir(spark, name)
 
 
+def _messages(spark: SparkSession, root: str, source: DataFrame | None, topic_names=None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source`` (any envelope stream, such as Kafka) restricted to ``topic_names``, else
+    the envelope files under ``root``."""
+    if source is not None:
+        return topic_stream(source, topic_names)
+    return message_source(spark, root, topic_names, max_files_per_trigger)
+
+
 # Keyed-table jobs.
 
 def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert") -> KeyedStreamJob:
@@ -163,10 +173,11 @@ def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert
 
 
 def csv_measurement_sink_stream(spark: SparkSession, root: str, work: str | None = None,
+                                source: DataFrame | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The keyed measurement table after streaming the comma topic (repeated keys ignored)."""
     job = csv_measurement_job(spark, _work(spark, work, "csv_measurement_sink_stream"))
-    job.run(message_source(spark, root, topics.CSV_TOPIC, max_files_per_trigger))
+    job.run(_messages(spark, root, source, topics.CSV_TOPIC, max_files_per_trigger))
     return job.current()
 
 
@@ -180,68 +191,77 @@ def readings_job(spark: SparkSession, root: str, work: str, operation: str, enco
     return KeyedStreamJob(spark, work, READINGS_SPEC, operation, decoder, base=base)
 
 
-def regex_reading_sink_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def regex_reading_sink_stream(spark: SparkSession, root: str, work: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Readings after upserting every regex-matched record (set columns only)."""
     job = readings_job(spark, root, _work(spark, work, "regex_reading_sink_stream"), "upsert", "regex")
-    job.run(message_source(spark, root, topics.REGEX_TOPIC))
+    job.run(_messages(spark, root, source, topics.REGEX_TOPIC))
     return job.current()
 
 
-def regex_reading_insert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def regex_reading_insert_stream(spark: SparkSession, root: str, work: str | None = None,
+                                source: DataFrame | None = None) -> DataFrame:
     """Readings after inserting regex-matched records of new reading ids only."""
     job = readings_job(spark, root, _work(spark, work, "regex_reading_insert_stream"), "INSERT", "regex")
-    job.run(message_source(spark, root, topics.REGEX_TOPIC))
+    job.run(_messages(spark, root, source, topics.REGEX_TOPIC))
     return job.current()
 
 
-def avro_reading_sink_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def avro_reading_sink_stream(spark: SparkSession, root: str, work: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Readings after partially upserting every decodable Avro record."""
     job = readings_job(spark, root, _work(spark, work, "avro_reading_sink_stream"), "upsert", "avro")
-    job.run(message_source(spark, root, topics.AVRO_TOPIC))
+    job.run(_messages(spark, root, source, topics.AVRO_TOPIC))
     return job.current()
 
 
-def avro_reading_insert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def avro_reading_insert_stream(spark: SparkSession, root: str, work: str | None = None,
+                               source: DataFrame | None = None) -> DataFrame:
     """Readings after inserting decodable Avro records of new reading ids only."""
     job = readings_job(spark, root, _work(spark, work, "avro_reading_insert_stream"), "insert", "avro")
-    job.run(message_source(spark, root, topics.AVRO_TOPIC))
+    job.run(_messages(spark, root, source, topics.AVRO_TOPIC))
     return job.current()
 
 
-def keyed_payload_sink_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def keyed_payload_sink_stream(spark: SparkSession, root: str, work: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Payloads upserted under the string key of their 'key' header; the last write wins."""
     job = KeyedStreamJob(spark, _work(spark, work, "keyed_payload_sink_stream"), KEYED_PAYLOAD_SPEC,
                          "upsert", keyed_payload_decoder)
-    job.run(message_source(spark, root, topics.KEYED_TOPIC))
+    job.run(_messages(spark, root, source, topics.KEYED_TOPIC))
     return job.current()
 
 
-def keyed_payload_insert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def keyed_payload_insert_stream(spark: SparkSession, root: str, work: str | None = None,
+                                source: DataFrame | None = None) -> DataFrame:
     """Payloads inserted once per header key; the first write wins."""
     job = KeyedStreamJob(spark, _work(spark, work, "keyed_payload_insert_stream"), KEYED_PAYLOAD_SPEC,
                          "insert", keyed_payload_decoder)
-    job.run(message_source(spark, root, topics.KEYED_TOPIC))
+    job.run(_messages(spark, root, source, topics.KEYED_TOPIC))
     return job.current()
 
 
-def payload_sink_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def payload_sink_stream(spark: SparkSession, root: str, work: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Distinct raw payload bodies, inserted once each into a payload-keyed table."""
     job = KeyedStreamJob(spark, _work(spark, work, "payload_sink_stream"), PAYLOAD_SPEC, "insert", payload_decoder)
-    job.run(message_source(spark, root, topics.RAW_TOPIC))
+    job.run(_messages(spark, root, source, topics.RAW_TOPIC))
     return job.current()
 
 
 # Cell-table jobs.
 
-def soh_measurement_cell_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def soh_measurement_cell_stream(spark: SparkSession, root: str, work: str | None = None,
+                                source: DataFrame | None = None) -> DataFrame:
     """Each field of each U+0001 record as a cell under its measurement id, one version kept."""
     job = KeyedStreamJob(spark, _work(spark, work, "soh_measurement_cell_stream"), CELLS_SPEC, "put",
                          soh_cell_decoder)
-    job.run(message_source(spark, root, topics.SOH_TOPIC))
+    job.run(_messages(spark, root, source, topics.SOH_TOPIC))
     return job.current()
 
 
-def keyvalue_cell_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def keyvalue_cell_stream(spark: SparkSession, root: str, work: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """U+0001 messages split into row key and value, put into the existing cell table.
 
     The job records each micro-batch's offset ranges (``job.offset_ranges()``) and keeps
@@ -249,33 +269,36 @@ def keyvalue_cell_stream(spark: SparkSession, root: str, work: str | None = None
     """
     work = _work(spark, work, "keyvalue_cell_stream")
     job = KeyedStreamJob(spark, work, CELLS_SPEC, "put", keyvalue_cell_decoder, base=load(spark, root, "cells"))
-    job.run(message_source(spark, root, topics.SOH_TOPIC))
+    job.run(_messages(spark, root, source, topics.SOH_TOPIC))
     return job.current()
 
 
-def flume_regex_cell_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def flume_regex_cell_stream(spark: SparkSession, root: str, work: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Comma measurement lines as whole-body cells under position-derived row keys."""
     job = KeyedStreamJob(spark, _work(spark, work, "flume_regex_cell_stream"), CELLS_SPEC, "put",
                          flume_regex_cell_decoder)
-    job.run(message_source(spark, root, topics.CSV_TOPIC))
+    job.run(_messages(spark, root, source, topics.CSV_TOPIC))
     return job.current()
 
 
-def soh_reverse_time_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def soh_reverse_time_stream(spark: SparkSession, root: str, work: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Raw U+0001 messages stored under reverse-time row keys, with a decoded preview per batch."""
     work = _work(spark, work, "soh_reverse_time_stream")
     job = KeyedStreamJob(spark, work, CELLS_SPEC, "put", reverse_time_cell_decoder)
     hook, _ = preview_hook(f"{work}/preview", soh_decoder)
     job.after_batch.append(hook)
-    job.run(message_source(spark, root, topics.SOH_TOPIC))
+    job.run(_messages(spark, root, source, topics.SOH_TOPIC))
     return job.current()
 
 
-def stream_preview(spark: SparkSession, root: str, work: str | None = None, n: int = 10) -> DataFrame:
+def stream_preview(spark: SparkSession, root: str, work: str | None = None,
+                   source: DataFrame | None = None, n: int = 10) -> DataFrame:
     """The first ``n`` decoded measurement records of every micro-batch, in position order."""
     work = _work(spark, work, "stream_preview")
     hook, previews = preview_hook(f"{work}/preview", measurement_decoder, n)
-    stream = message_source(spark, root, [topics.CSV_TOPIC, topics.SOH_TOPIC])
+    stream = _messages(spark, root, source, [topics.CSV_TOPIC, topics.SOH_TOPIC])
     writer = stream.writeStream.foreachBatch(hook).option("checkpointLocation", f"{work}/checkpoint")
     run_available(writer)
     return previews.read(spark)
@@ -283,21 +306,22 @@ def stream_preview(spark: SparkSession, root: str, work: str | None = None, n: i
 
 # Append-once jobs.
 
-def message_landing(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def message_landing(spark: SparkSession, root: str, work: str | None = None,
+                    source: DataFrame | None = None) -> DataFrame:
     """The raw message stream landed once per topic position, laid out by topic and UTC day."""
     sink = AppendOnceSink(spark, _work(spark, work, "message_landing"), partition_by=("topic", "day"))
-    sink.run(message_source(spark, root).withColumn("day", utc_day(F.col("ts"))))
+    sink.run(_messages(spark, root, source).withColumn("day", utc_day(F.col("ts"))))
     landed = T.StructType([*MESSAGES.fields, T.StructField("day", T.DateType())])
     return sink.read(landed).select(*MESSAGES.fieldNames(), "day")
 
 
-def decoded_stream(spark: SparkSession, root: str) -> DataFrame:
+def decoded_stream(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     """Good decoded records of both measurement topics, as a stream, with the UTC ``day``.
 
     ``day`` comes from the message time, which redelivered copies share, so append-once
     sinks can compare a batch only with the earlier rows of the same topic and day.
     """
-    stream = message_source(spark, root, [topics.CSV_TOPIC, topics.SOH_TOPIC])
+    stream = _messages(spark, root, source, [topics.CSV_TOPIC, topics.SOH_TOPIC])
     good = topics.measurement_messages(stream).where(F.col(ERROR).isNull())
     return good.select(*POSITION, *STREAM_MEASUREMENT_COLUMNS, "ts", utc_day(F.col("ts")).alias("day"))
 
@@ -306,31 +330,34 @@ def _position_sink(spark: SparkSession, work: str) -> AppendOnceSink:
     return AppendOnceSink(spark, work, partition_by=("topic", "day"))
 
 
-def stream_wave_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_wave_alerts(spark: SparkSession, root: str, work: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Every decoded measurement that is a wave in double precision, alerted once."""
     sink = _position_sink(spark, _work(spark, work, "stream_wave_alerts"))
-    sink.run(decoded_stream(spark, root).where(wave_predicate(as_double=True)))
+    sink.run(decoded_stream(spark, root, source).where(wave_predicate(as_double=True)))
     return sink.read().select(*POSITION, *STREAM_MEASUREMENT_COLUMNS, "ts")
 
 
-def stream_master_append(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_master_append(spark: SparkSession, root: str, work: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Decoded measurements joined with the static dimensions and flagged, appended per batch."""
     dims = {"detector_id": load(spark, root, "detectors"), "galaxy_id": load(spark, root, "galaxies"),
             "astrophysicist_id": load(spark, root, "astrophysicists")}
-    dims = {k: broadcast_if_small(v) for k, v in dims.items()}
-    enriched = waves.star_join(decoded_stream(spark, root), dims).withColumn("flag", wave_flag_expr(as_double=True))
+    enriched = (waves.star_join(decoded_stream(spark, root, source), dims)
+                .withColumn("flag", wave_flag_expr(as_double=True)))
     sink = _position_sink(spark, _work(spark, work, "stream_master_append"))
     sink.run(enriched.select(*POSITION, "day", *MASTER_COLUMNS, "measurement_time"))
     return sink.read().select(*MASTER_COLUMNS, "measurement_time")
 
 
-def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Decoded measurements and waves per detector and UTC hour of measurement time.
 
     Each decoded position is kept once (late rows included, whatever their lateness), and
     the counts are an aggregation over the kept rows, so they are current after every batch.
     """
-    slim = decoded_stream(spark, root).select(
+    slim = decoded_stream(spark, root, source).select(
         *POSITION, "day", "detector_id", utc_hour_start_of_millis(F.col("measurement_time")).alias("hour_start"),
         is_wave(as_double=True).alias("wave"))
     sink = _position_sink(spark, _work(spark, work, "hourly_wave_counts"))
