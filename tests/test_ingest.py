@@ -94,3 +94,17 @@ def test_measurement_text_table_over_files(spark, sf01, scratch):
     assert_same(df, sf01, g.TYPED_LANDED_LINES_SQL)
     spark.sql("DROP TABLE wavelake_test.lines_test_lines")
     assert any(f.startswith("part-") for f in os.listdir(path))
+
+
+def test_lake_source_slices_cover_every_row_once(spark, sf01):
+    from wavelake.session import table_path
+    from wavelake.sources.imports import LakeSource, split_import
+
+    for clustered in (False, True):
+        src = LakeSource(spark, table_path(sf01, "measurements"), clustered=clustered)
+        got = split_import(src, "detector_id", 4)
+        counts = {r["_slice"]: r["count"] for r in got.groupBy("_slice").count().collect()}
+        assert set(counts) == {0, 1, 2, 3}
+        assert sum(counts.values()) == duck(sf01).sql("SELECT count(*) FROM measurements").fetchall()[0][0]
+        nulls = got.where("detector_id IS NULL").select("_slice").distinct().collect()
+        assert [r["_slice"] for r in nulls] in ([], [0])
