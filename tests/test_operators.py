@@ -286,3 +286,20 @@ def test_keyed_job_compaction(spark, scratch):
     assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("j", b"w"), ("k", b"v1")]
     assert job.compact() == 1 and job.compact() == 1
     assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("j", b"w"), ("k", b"v1")]
+
+
+def test_keyed_job_runs_continuously(spark, scratch, sf01):
+    import os
+
+    from wavelake.plans import streams, topics
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "continuous"), streams.PAYLOAD_SPEC, "insert",
+                         streams.payload_decoder)
+    query = job.start(streams.message_source(spark, sf01, topics.RAW_TOPIC), every_s=0.5)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.current().count() == len({bytes(m["body"]) for m in ref.topic_messages(sf01, "payloads.raw")
+                                         if m["body"] is not None})

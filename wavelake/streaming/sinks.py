@@ -30,7 +30,7 @@ from wavelake.operators import keyed
 from wavelake.operators.decode import ERROR
 from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
-from wavelake.streaming.topic import run_available
+from wavelake.streaming.topic import run_available, run_every
 
 log = logging.getLogger(__name__)
 
@@ -121,10 +121,16 @@ class KeyedStreamJob:
         for hook in self.after_batch:
             hook(batch, batch_id)
 
+    def writer(self, stream: DataFrame):
+        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
+
     def run(self, stream: DataFrame, timeout_s: float | None = None):
-        """Drain the stream's available input through this job."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
-        return run_available(writer, timeout_s)
+        """Drain the stream's available input through this job, then stop."""
+        return run_available(self.writer(stream), timeout_s)
+
+    def start(self, stream: DataFrame, every_s: float = 3.0):
+        """Run continuously, one micro-batch every ``every_s`` seconds; returns the query."""
+        return run_every(self.writer(stream), every_s)
 
     def logged_changes(self) -> DataFrame | None:
         return self.changes.read(self.spark)

@@ -60,3 +60,8 @@ def run_available(writer, timeout_s: float | None = None):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run_every(writer, seconds: float):
+    """Start ``writer`` as a long-running query with a micro-batch every ``seconds``."""
+    return writer.trigger(processingTime=f"{seconds} seconds").start()
