@@ -55,6 +55,11 @@ class BatchLog:
         self.root = root
 
     def write(self, df: DataFrame, batch_id: int, partition_by: tuple = ()) -> None:
+        """Replace this batch's partition.  With ``partition_by`` the rows are rebalanced on
+        those columns first, so each folder gets few files while AQE still splits a folder
+        that holds a large share of the batch."""
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, BATCH).parquet(self.root))
