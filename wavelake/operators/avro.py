@@ -219,7 +219,9 @@ def _decode_udf(spec: TableSpec, key_types: dict):
         arrays = [pa.array(columns[name], type=t) for name, t in zip(out_schema.fieldNames(), arrow_types)]
         return pa.StructArray.from_arrays(arrays, names=out_schema.fieldNames())
 
-    return decode
+    # Marked non-deterministic so the optimizer evaluates it once per row instead of
+    # copying the call into each filter and projection that reads its fields.
+    return decode.asNondeterministic()
 
 
 def schema_choice(msgs: DataFrame, registry: DataFrame, default_url: str | None) -> DataFrame:

@@ -76,6 +76,45 @@ def delimited_measurements(msgs: DataFrame, sep: str = ",", layout=COMMA_LAYOUT,
     return out
 
 
+def measurements_by_topic(msgs: DataFrame, layouts: dict, keep_fields: bool = False) -> DataFrame:
+    """Decode several delimited measurement topics in one pass over ``msgs``.
+
+    ``layouts`` maps a topic to its (separator, field order).  Each row's separator and
+    field positions are chosen by its topic, so a table holding all topics is read once;
+    rows of other topics get ``_error`` 'unknown_topic'.  Rules are those of
+    :func:`delimited_measurements`.
+    """
+    topic_col = F.col("topic")
+
+    def by_topic(values: dict) -> Column:
+        expr = None
+        for t, v in values.items():
+            expr = (F.when(topic_col == F.lit(t), v) if expr is None
+                    else expr.when(topic_col == F.lit(t), v))
+        return expr
+
+    text = utf8_text(F.col("body"))
+    splits = {t: F.split(text, sep if sep not in r".$|()[]{}^?*+\\" else "\\" + sep, -1)
+              for t, (sep, _) in layouts.items()}
+    out = msgs.select(*msgs.columns, by_topic(splits).alias("_fields"))
+    typed = []
+    for name in STREAM_MEASUREMENTS.fieldNames():
+        dtype = STREAM_MEASUREMENTS[name].dataType
+        raw = by_topic({t: F.get(F.col("_fields"), list(layout).index(name)) for t, (_, layout) in layouts.items()})
+        typed.append((raw if isinstance(dtype, T.StringType) else parse_text(raw, dtype)).alias(name))
+    out = out.select(*msgs.columns, "_fields", *typed)
+    any_bad = F.lit(False)
+    for c in STREAM_MEASUREMENTS.fieldNames():
+        any_bad = any_bad | F.col(c).isNull()
+    n = {t: len(layout) for t, (_, layout) in layouts.items()}
+    error = (F.when(~topic_col.isin(*layouts), F.lit("unknown_topic"))
+             .when(F.col("body").isNull(), F.lit("null_body"))
+             .when(F.size("_fields") < by_topic({t: F.lit(k) for t, k in n.items()}), F.lit("short_record"))
+             .when(any_bad, F.lit("bad_value")))
+    out = out.withColumn(ERROR, error)
+    return out if keep_fields else out.drop("_fields")
+
+
 def csv_measurements(msgs: DataFrame, keep_fields: bool = False) -> DataFrame:
     """Comma records: id, detector, galaxy, astrophysicist, epoch ms, three amplitudes."""
     return delimited_measurements(msgs, ",", COMMA_LAYOUT, keep_fields)

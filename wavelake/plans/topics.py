@@ -6,11 +6,10 @@ backfill from a dump and a live stream produce the same rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelake.functions.coerce import utf8_text
 from wavelake.functions.predicates import wave_predicate
 from wavelake.operators import avro, decode, keyed, messages
 from wavelake.operators.decode import ERROR, RegexSpec
@@ -38,11 +37,14 @@ DEFAULT_READING_SCHEMA = "registry:readings/v1"
 READING_KEY_TYPES = {"reading_id": {"long"}}
 
 
+# Separator and field order of each measurement topic.
+MEASUREMENT_LAYOUTS = {CSV_TOPIC: (",", decode.COMMA_LAYOUT), SOH_TOPIC: (decode.SOH, decode.SOH_LAYOUT)}
+
+
 def measurement_messages(msgs: DataFrame, keep_fields: bool = False) -> DataFrame:
-    """Both measurement topics decoded into one frame, with ``_error`` per message."""
-    csv = decode.csv_measurements(messages.topic(msgs, CSV_TOPIC), keep_fields)
-    soh = decode.soh_measurements(messages.topic(msgs, SOH_TOPIC), keep_fields)
-    return csv.unionByName(soh)
+    """Both measurement topics decoded in one pass, with ``_error`` per message."""
+    both = msgs.where(F.col("topic").isin(*MEASUREMENT_LAYOUTS))
+    return decode.measurements_by_topic(both, MEASUREMENT_LAYOUTS, keep_fields)
 
 
 def decoded_measurements(msgs: DataFrame) -> DataFrame:
@@ -69,15 +71,26 @@ def avro_reading_changes(msgs: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def quarantine(msgs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every message that fails decoding in its topic's job, with its reason."""
-    cols = [*POSITION, F.col(ERROR).alias("reason"), "body"]
-    parts = [
-        measurement_messages(msgs).where(F.col(ERROR).isNotNull()).select(*cols),
-        decode.unmatched_messages(messages.topic(msgs, REGEX_TOPIC), READING_PATTERN).select(*cols),
-        avro_reading_changes(msgs, registry).where(F.col(ERROR).isNotNull()).select(*cols),
-        decode.header_keyed_rows(messages.topic(msgs, KEYED_TOPIC)).where(F.col(ERROR).isNotNull()).select(*cols),
-    ]
-    return reduce(DataFrame.unionByName, parts).dropDuplicates(POSITION)
+    """Every message that fails decoding in its topic's job, with its reason.
+
+    The text topics are judged in one pass (one projection over one scan); the Avro topic,
+    whose decoding runs in Python, is read on its own so the UDF sees only its messages.
+    """
+    text_topics = [CSV_TOPIC, SOH_TOPIC, REGEX_TOPIC, KEYED_TOPIC]
+    rows = msgs.where(F.col("topic").isin(*text_topics))
+    measured = decode.measurements_by_topic(rows, MEASUREMENT_LAYOUTS).withColumnRenamed(ERROR, "_measure_error")
+    text = utf8_text(F.col("body"))
+    reason = (F.when(F.col("topic").isin(CSV_TOPIC, SOH_TOPIC), F.col("_measure_error"))
+              .when(F.col("topic") == F.lit(REGEX_TOPIC),
+                    F.when(F.col("body").isNull() | ~text.rlike(READING_PATTERN), F.lit("no_match")))
+              .when(F.col("topic") == F.lit(KEYED_TOPIC),
+                    F.when(~messages.has_header("key"), F.lit("missing_key"))
+                    .when(F.col("body").isNull(), F.lit("null_body"))))
+    cols = [*POSITION, "reason", "body"]
+    text_bad = measured.select(*POSITION, reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+    avro_bad = (avro_reading_changes(msgs, registry).where(F.col(ERROR).isNotNull())
+                .select(*POSITION, F.col(ERROR).alias("reason"), "body"))
+    return text_bad.select(*cols).unionByName(avro_bad.select(*cols)).dropDuplicates(POSITION)
 
 
 def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
