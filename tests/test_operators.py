@@ -303,3 +303,20 @@ def test_keyed_job_runs_continuously(spark, scratch, sf01):
         query.stop()
     assert job.current().count() == len({bytes(m["body"]) for m in ref.topic_messages(sf01, "payloads.raw")
                                          if m["body"] is not None})
+
+
+def test_failing_batch_writes_nothing(spark, scratch):
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "fail-job"), KEYED_PAYLOAD_SPEC, "insert",
+                         keyed_payload_decoder, on_error="fail")
+    good = msgs(spark, ["v1"], headers={0: [{"key": "key", "value": b"k"}]})
+    job.process(good, 0)
+    with pytest.raises(ValueError):
+        job.process(msgs(spark, ["no header"]), 1)
+    assert job.offset_ranges().select("batch").distinct().count() == 1
+    assert [r.key for r in job.current().collect()] == ["k"]

@@ -112,19 +112,28 @@ class KeyedStreamJob:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ranges = (batch.groupBy("topic", "partition")
-                  .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-                       F.count(F.lit(1)).alias("events")))
-        self.ranges_log.write(ranges, batch_id)
-        changes, rejects = self.decoder(batch)
-        if self.on_error == "fail" and rejects.limit(1).count() > 0:
-            raise ValueError(f"batch {batch_id} has undecodable messages")
-        keep = [c for c in changes.columns if c in self.spec.columns or c in
-                (keyed.SEQ, keyed.UNSET, "partition", "offset")]
-        self.changes.write(changes.select(*keep), batch_id)
-        self.rejects_log.write(rejects, batch_id)
-        for hook in self.after_batch:
-            hook(batch, batch_id)
+        """Write one micro-batch: offset ranges, changes and rejects, each into ``batch=N``.
+
+        The batch is persisted while its three outputs are written, so the source is read
+        and decoded once; a lost cached block is recomputed from the same input.
+        """
+        batch = batch.persist()
+        try:
+            ranges = (batch.groupBy("topic", "partition")
+                      .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+                           F.count(F.lit(1)).alias("events")))
+            changes, rejects = self.decoder(batch)
+            if self.on_error == "fail" and rejects.limit(1).count() > 0:
+                raise ValueError(f"batch {batch_id} has undecodable messages")
+            self.ranges_log.write(ranges, batch_id)
+            keep = [c for c in changes.columns if c in self.spec.columns or c in
+                    (keyed.SEQ, keyed.UNSET, "partition", "offset")]
+            self.changes.write(changes.select(*keep), batch_id)
+            self.rejects_log.write(rejects, batch_id)
+            for hook in self.after_batch:
+                hook(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     def writer(self, stream: DataFrame):
         return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
