@@ -108,3 +108,24 @@ def test_lake_source_slices_cover_every_row_once(spark, sf01):
         assert sum(counts.values()) == duck(sf01).sql("SELECT count(*) FROM measurements").fetchall()[0][0]
         nulls = got.where("detector_id IS NULL").select("_slice").distinct().collect()
         assert [r["_slice"] for r in nulls] in ([], [0])
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_landed_line_rejects(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = g.landed_line_rejects(spark, root)
+    assert_same(got, root, g.LANDED_LINE_REJECTS_SQL)
+    reasons = {r.reason for r in got.select("reason").distinct().collect()}
+    assert {"short_line", "extra_fields", "bad_value"} <= reasons
+
+
+def test_line_rejects_cases(spark):
+    from wavelake.sources.text_tables import line_rejects
+
+    lines = ["a,1,2,3,4,0.1234,0.1234,0.1234,5\r", "", "a,1,2", "a,1,2,3,4,0.1,0.1234,0.1234,5",
+             "a,1,2,3,4,0.1234,0.1234,0.1234,5,x", "null,null,2,3,4,null,0.1234,0.1234,null", "a, 1,2,3,4,0.1234,0.1234,0.1234,5"]
+    got = {r.line: (r.reason, r.field) for r in line_rejects(spark.createDataFrame([(s,) for s in lines], "line string")).collect()}
+    assert got == {"": ("blank_line", None), "a,1,2": ("short_line", None),
+                   "a,1,2,3,4,0.1,0.1234,0.1234,5": ("bad_value", "amplitude_1"),
+                   "a,1,2,3,4,0.1234,0.1234,0.1234,5,x": ("extra_fields", None),
+                   "a, 1,2,3,4,0.1234,0.1234,0.1234,5": ("bad_value", "detector_id")}

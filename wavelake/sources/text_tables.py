@@ -69,3 +69,46 @@ def declare_measurement_text_table(spark: SparkSession, database: str, name: str
     spark.sql(f"""CREATE OR REPLACE VIEW {database}.{name} AS
                   SELECT {", ".join(select)} FROM (SELECT {fields} AS _f FROM {raw} WHERE {where})""")
     return spark.table(f"{database}.{name}")
+
+
+# Strict text of each landed measurement field: what an exact import writes.
+STRICT_FIELD_PATTERNS = {
+    "measurement_id": r"^.+$",
+    "detector_id": r"^[+-]?[0-9]+$", "galaxy_id": r"^[+-]?[0-9]+$", "astrophysicist_id": r"^[+-]?[0-9]+$",
+    "measurement_time": r"^[+-]?[0-9]+$",
+    "amplitude_1": r"^[+-]?[0-9]{1,3}\.[0-9]{4}$", "amplitude_2": r"^[+-]?[0-9]{1,3}\.[0-9]{4}$",
+    "amplitude_3": r"^[+-]?[0-9]{1,3}\.[0-9]{4}$",
+    "mt_time": r"^[+-]?[0-9]+$",
+}
+
+
+def line_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Landed lines that an exact import would not have written, with the reason.
+
+    After dropping one trailing carriage return: 'blank_line', 'short_line' (under nine
+    fields), 'extra_fields' (over nine), else 'bad_value' naming the first field that is
+    neither the null token nor strict text for its column (signed digits within the
+    integer type's range; amplitudes with exactly four decimals).  Other columns pass
+    through.
+    """
+    clean = F.regexp_replace(F.col(line), "\r\\z", "")
+    fields = F.split(clean, ",", -1)
+    out = lines.select(*lines.columns, clean.alias("_clean"), fields.alias("_f"))
+    first_bad = None
+    for i, fld in enumerate(MEASUREMENTS.fields):
+        text = F.get(F.col("_f"), i)
+        valid = text.rlike(STRICT_FIELD_PATTERNS[fld.name])
+        if isinstance(fld.dataType, (T.IntegerType, T.LongType)):
+            valid = valid & text.try_cast(fld.dataType).isNotNull()
+        bad = ~(valid | (text == F.lit("null")))
+        first_bad = (F.when(bad, F.lit(fld.name)) if first_bad is None
+                     else first_bad.when(bad, F.lit(fld.name)))
+    n = F.size(F.col("_f"))
+    width = len(MEASUREMENTS.fields)
+    reason = (F.when(F.col("_clean") == F.lit(""), F.lit("blank_line"))
+              .when(n < width, F.lit("short_line"))
+              .when(n > width, F.lit("extra_fields"))
+              .when(first_bad.isNotNull(), F.lit("bad_value")))
+    field = F.when(reason == F.lit("bad_value"), first_bad)
+    return (out.select(*lines.columns, reason.alias("reason"), field.alias("field"))
+            .where(F.col("reason").isNotNull()))
