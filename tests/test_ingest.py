@@ -122,6 +122,7 @@ def test_landed_line_rejects(spark, request, which):
 def test_line_rejects_cases(spark):
     from wavelake.sources.text_tables import line_rejects
 
+    # Made-up landed lines, most of them deliberately malformed.
     lines = ["a,1,2,3,4,0.1234,0.1234,0.1234,5\r", "", "a,1,2", "a,1,2,3,4,0.1,0.1234,0.1234,5",
              "a,1,2,3,4,0.1234,0.1234,0.1234,5,x", "null,null,2,3,4,null,0.1234,0.1234,null", "a, 1,2,3,4,0.1234,0.1234,0.1234,5"]
     got = {r.line: (r.reason, r.field) for r in line_rejects(spark.createDataFrame([(s,) for s in lines], "line string")).collect()}

@@ -31,6 +31,7 @@ def msgs(spark, bodies, topic="t", headers=None):
 
 
 def test_delimited_decoding_cases(spark):
+    # Made-up message bodies; several are deliberately malformed (short, non-numeric, invalid UTF-8).
     bodies = ["a,1,2,3,1497000000000,0.1,0.2,0.3", "a,1,2", None, "a,1,2,3,x,0.1,0.2,0.3",
               "a,1,2,3,1,0.1,0.2,0.3,extra", "a,1,2,3,1,0,4,0.2", "a,+1,2,3,1,NaN,1.5d,9.0E-4",
               "a, 1,2,3,1,0.1,0.2,0.3", "a,99999999999,2,3,1,0.1,0.2,0.3", "a,1,2,3,1,inf,0.2,0.3",
@@ -70,6 +71,7 @@ def test_coercion_follows_jvm_parsers(spark):
 
 
 def test_lenient_line_typing(spark):
+    # Made-up landed lines, deliberately dirty: a carriage return, blanks, tokens, overflow.
     lines = ["a,1,2,3,4,0.99504,0.0049,0.99505,5\r", "", "\r", "null,,x, 7 ,1,n/a,NaN, 0.5", "b,1,2,3,4,1,5,0.1,0.2",
              "c,2147483648,2,3,4,12345.6,0.1,0.1,1", "d"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
@@ -95,6 +97,7 @@ SPEC = TableSpec(T.StructType([T.StructField("k", T.IntegerType()), T.StructFiel
 
 
 def test_regex_rows_missing_and_bad_values(spark):
+    # Made-up records; values out of range and unmatched bodies are deliberate.
     pattern = r"\|(?<key>-?\d+),(?<num>-?\d+),(?<flag>\w*)\|"
     spec = decode.RegexSpec(pattern, SPEC, {"k": "key", "n": "num"}, skip_missing=True, skip_bad=True)
     rows = decode.regex_rows(msgs(spark, ["|1,128,TRUE||2,5,no|", "nothing", None, "|99999999999,1,x|"]), spec)
