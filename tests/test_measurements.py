@@ -112,3 +112,21 @@ def test_nan_amplitude_is_never_a_double_wave(spark):
     df = spark.createDataFrame([(float("nan"), 0.001, 0.999), (0.999, float("nan"), 0.999), (0.999, 0.001, float("inf"))],
                                "amplitude_1 double, amplitude_2 double, amplitude_3 double")
     assert [r.flag for r in waves.wave_flag(df, as_double=True).collect()] == ["N", "N", "Y"]
+
+
+def test_unknown_key_wave_is_searched_but_not_reported(spark):
+    from wavelake.schemas import MEASUREMENTS
+
+    # Made-up measurements: one wave with an unknown galaxy, one with known keys.
+    fact = spark.createDataFrame([
+        ("m1", 1, 999, 1, 0, Decimal("0.9951"), Decimal("0.0049"), Decimal("0.9951"), 0),
+        ("m2", 1, 1, 1, 0, Decimal("0.9951"), Decimal("0.0049"), Decimal("0.9951"), 0),
+    ], MEASUREMENTS)
+    dets = spark.createDataFrame([(1, "d1", None)], "detector_id int, detector_name string, country string")
+    gals = spark.createDataFrame([(1, "g1 ", "SPIRAL"), (1, "g1 copy", None)], "galaxy_id int, galaxy_name string, galaxy_type string")
+    asts = spark.createDataFrame([(1, None)], "astrophysicist_id int, astrophysicist_name string")
+    assert sorted(r.measurement_id for r in waves.wave_filter(fact).collect()) == ["m1", "m2"]
+    flagged = waves.flagged_waves(waves.master_table(fact, gals, dets, asts)).collect()
+    assert sorted((r.measurement_id, r.galaxy_name) for r in flagged) == [("m2", "g1 "), ("m2", "g1 copy")]
+    orphans = waves.orphan_measurements(fact, dets, gals, asts).collect()
+    assert [(r.measurement_id, r.missing) for r in orphans] == [("m1", "galaxy")]
