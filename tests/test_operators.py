@@ -323,3 +323,19 @@ def test_failing_batch_writes_nothing(spark, scratch):
         job.process(msgs(spark, ["no header"]), 1)
     assert job.offset_ranges().select("batch").distinct().count() == 1
     assert [r.key for r in job.current().collect()] == ["k"]
+
+
+def test_coerce_columns_types_text(spark):
+    from wavelake.functions.coerce import coerce_columns
+
+    # Made-up text values, some deliberately invalid for their column.
+    df = spark.createDataFrame([("7", "300", "x", "TRUE", "1.5", "1497000000000000")],
+                               "k string, d string, s string, c string, g string, t string")
+    spec = TableSpec(T.StructType([T.StructField("k", T.LongType()), T.StructField("d", T.ByteType()),
+                                   T.StructField("s", T.BinaryType()), T.StructField("c", T.BooleanType()),
+                                   T.StructField("g", T.FloatType()), T.StructField("t", T.TimestampType()),
+                                   T.StructField("n", T.StringType())]), ("k",))
+    r = coerce_columns(df, spec).first()
+    assert (r.k, r.d, bytes(r.s), r.c, r.g, r.n) == (7, None, b"x", True, 1.5, None)
+    want = dt.datetime.fromtimestamp(1497000000, tz=dt.timezone.utc).astimezone().replace(tzinfo=None)
+    assert r.t.replace(tzinfo=None) == want

@@ -21,7 +21,6 @@ from wavelake.schemas import STREAM_MEASUREMENTS, TableSpec
 
 ERROR = "_error"
 TEXT = "_text"
-ENVELOPE = ["topic", "partition", "offset", "ts"]
 
 # Field order of the comma-separated measurement records.
 COMMA_LAYOUT = ("measurement_id", "detector_id", "galaxy_id", "astrophysicist_id",

@@ -23,7 +23,6 @@ from wavelake.schemas import TableSpec
 
 SEQ = "_seq"
 UNSET = "_unset"
-RANK = "_rank"
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -15,7 +15,6 @@ files under ``root`` unless given ``source``, any stream of envelopes (for examp
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -366,10 +365,6 @@ def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None,
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("wave").cast("bigint").alias("waves")))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 PAYLOAD_SINK_STREAM_SQL = """
 SELECT DISTINCT body AS payload FROM messages WHERE topic = 'payloads.raw' AND body IS NOT NULL
 """

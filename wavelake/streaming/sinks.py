@@ -16,7 +16,6 @@ stream checkpoint lives inside the table folder, so table and offsets move toget
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -32,8 +31,6 @@ from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
 from wavelake.streaming.topic import run_available, run_every
 
-log = logging.getLogger(__name__)
-
 OPERATIONS = ("insert", "upsert")
 BATCH = "batch"
 
