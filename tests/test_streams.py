@@ -296,3 +296,41 @@ def test_line_publisher_stream(spark, scratch):
     batch = spark.read.text(os.path.join(folder, "lines-1.txt"))
     publisher.process(batch, 1)
     assert sorted((m.partition, m.offset) for m in publisher.messages().collect()) == sorted((m.partition, m.offset) for m in got)
+
+
+def test_append_once_across_batches(spark, scratch):
+    from wavelake.functions.keys import utc_day
+    from wavelake.schemas import MESSAGES
+    from wavelake.streaming.sinks import AppendOnceSink
+    from pyspark.sql import functions as F
+
+    ts = dt.datetime(2026, 5, 1, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [("a", 0, i, ts + dt.timedelta(minutes=i), None, b"x", []) for i in range(3)]
+    sink = AppendOnceSink(spark, work(scratch, "append-once"), partition_by=("topic", "day"))
+
+    def batch(rs):
+        return spark.createDataFrame(rs, MESSAGES).withColumn("day", utc_day(F.col("ts")))
+
+    sink.process(batch(rows[:2] + rows[:1]), 0)
+    sink.process(batch(rows[1:]), 1)
+    sink.process(batch(rows[1:]), 1)
+    got = sorted((r.offset, str(r.day)) for r in sink.read().collect())
+    assert got == [(0, "2026-05-01"), (1, "2026-05-02"), (2, "2026-05-02")]
+
+
+def test_landing_and_alerts_over_many_batches(spark, sf01, scratch):
+    from wavelake.plans.tables import load
+    from wavelake.streaming.topic import file_stream
+
+    topic_dir = work(scratch, "many-batches-topic")
+    # Cut the dump into small files so copies of a position fall into different micro-batches.
+    load(spark, sf01, "messages").repartition(7).write.option("maxRecordsPerFile", 400).parquet(topic_dir)
+    landed = streams.message_landing(spark, sf01, work(scratch, "many-landing"),
+                                     source=file_stream(spark, topic_dir, "*.parquet", 2))
+    want = [{**m, "day": m["ts"].astimezone(dt.timezone.utc).date()} for m in ref.distinct_positions(ref.messages(sf01))]
+    assert spark_rows(landed) == as_rows(want, landed.columns)
+    alerts = streams.stream_wave_alerts(spark, sf01, work(scratch, "many-alerts"),
+                                        source=file_stream(spark, topic_dir, "*.parquet", 2))
+    want = [{"topic": m["topic"], "partition": m["partition"], "offset": m["offset"], "ts": m["ts"], **r}
+            for m, r in ref.decoded(sf01) if ref.is_wave(r)]
+    assert spark_rows(alerts) == as_rows(want, alerts.columns)

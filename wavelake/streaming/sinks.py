@@ -237,12 +237,34 @@ class AppendOnceSink:
         self.log = BatchLog(f"{self.root}/rows")
         self.checkpoint = f"{self.root}/checkpoint"
 
+    def _prior(self, rows: DataFrame) -> DataFrame | None:
+        """Rows written earlier in the folders this batch touches.
+
+        The batch's distinct partition values (topics times days: a handful per batch) are
+        collected and turned into a path glob, so only those folders are listed and read,
+        however long the history.
+        """
+        if not self.partition_by:
+            return self.log.read(self.spark)
+        values = rows.select(*self.partition_by).distinct().collect()
+        if not values:
+            return None
+        glob = self.log.root
+        for c in self.partition_by:
+            vals = sorted({str(v[c]) for v in values})
+            glob += f"/{c}={{{','.join(vals)}}}"
+        try:
+            return self.spark.read.option("basePath", self.log.root).parquet(glob)
+        except AnalysisException:
+            return None
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(list(self.key))
-        prior = self.log.read(self.spark)
+        prior = self._prior(rows)
         if prior is not None:
-            seen = prior.where(F.col(BATCH) < batch_id).select(*self.partition_by, *self.key)
-            rows = rows.join(seen, on=[*self.partition_by, *self.key], how="left_anti")
+            on = list(dict.fromkeys([*self.partition_by, *self.key]))
+            seen = prior.where(F.col(BATCH) < batch_id).select(*on)
+            rows = rows.join(seen, on=on, how="left_anti")
         self.log.write(rows, batch_id, self.partition_by)
 
     def run(self, stream: DataFrame, timeout_s: float | None = None):
