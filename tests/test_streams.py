@@ -334,3 +334,24 @@ def test_landing_and_alerts_over_many_batches(spark, sf01, scratch):
     want = [{"topic": m["topic"], "partition": m["partition"], "offset": m["offset"], "ts": m["ts"], **r}
             for m, r in ref.decoded(sf01) if ref.is_wave(r)]
     assert spark_rows(alerts) == as_rows(want, alerts.columns)
+
+
+def test_keyed_jobs_over_many_batches(spark, sf01, scratch):
+    from wavelake.plans.tables import load
+    from wavelake.streaming.topic import file_stream
+
+    topic_dir = work(scratch, "many-keyed-topic")
+    # Files are cut in no particular time order, so batch order differs from message order.
+    load(spark, sf01, "messages").repartition(5).write.option("maxRecordsPerFile", 500).parquet(topic_dir)
+
+    def src():
+        return file_stream(spark, topic_dir, "*.parquet", 2)
+
+    up = streams.regex_reading_sink_stream(spark, sf01, work(scratch, "many-rx"), source=src())
+    assert spark_rows(up, READING_COLS) == as_rows(_readings_expected(sf01, "upsert"), READING_COLS)
+    single = streams.keyvalue_cell_stream(spark, sf01, work(scratch, "one-kv"))
+    many = streams.keyvalue_cell_stream(spark, sf01, work(scratch, "many-kv"), source=src())
+    assert spark_rows(many) == spark_rows(single)
+    counts_one = streams.hourly_wave_counts(spark, sf01, work(scratch, "one-hourly"))
+    counts_many = streams.hourly_wave_counts(spark, sf01, work(scratch, "many-hourly"), source=src())
+    assert spark_rows(counts_many) == spark_rows(counts_one)
