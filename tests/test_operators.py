@@ -339,3 +339,21 @@ def test_coerce_columns_types_text(spark):
     assert (r.k, r.d, bytes(r.s), r.c, r.g, r.n) == (7, None, b"x", True, 1.5, None)
     want = dt.datetime.fromtimestamp(1497000000, tz=dt.timezone.utc).astimezone().replace(tzinfo=None)
     assert r.t.replace(tzinfo=None) == want
+
+
+def test_keyed_job_compacts_every_n_batches(spark, scratch):
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "auto-compact"), KEYED_PAYLOAD_SPEC, "upsert",
+                         keyed_payload_decoder, compact_every=2)
+    key = [{"key": "key", "value": b"k"}]
+    for i in range(3):
+        job.process(spark.createDataFrame([("t", 0, i, TS + dt.timedelta(seconds=i), None, f"v{i}".encode(), key)],
+                                          MESSAGES), i)
+    upto, _ = job._latest_snapshot()
+    assert upto == 1
+    assert [(r.key, bytes(r.payload)) for r in job.current().collect()] == [("k", b"v2")]

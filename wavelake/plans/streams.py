@@ -354,15 +354,25 @@ def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None,
     """Decoded measurements and waves per detector and UTC hour of measurement time.
 
     Each decoded position is kept once (late rows included, whatever their lateness), and
-    the counts are an aggregation over the kept rows, so they are current after every batch.
+    every batch records the count deltas of the rows it added; the current counts are the
+    sums of those deltas, a table of detectors times hours, however many rows were seen.
     """
     slim = decoded_stream(spark, root, source).select(
         *POSITION, "day", "detector_id", utc_hour_start_of_millis(F.col("measurement_time")).alias("hour_start"),
         is_wave(as_double=True).alias("wave"))
-    sink = _position_sink(spark, _work(spark, work, "hourly_wave_counts"))
+
+    def deltas(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("detector_id", "hour_start")
+                .agg(F.count(F.lit(1)).alias("messages"), F.sum("wave").cast("bigint").alias("waves")))
+
+    sink = AppendOnceSink(spark, _work(spark, work, "hourly_wave_counts"), partition_by=("topic", "day"),
+                          summaries={"hourly": deltas})
     sink.run(slim)
-    return (sink.read().groupBy("detector_id", "hour_start")
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum("wave").cast("bigint").alias("waves")))
+    per_batch = sink.summary("hourly")
+    if per_batch is None:
+        return spark.createDataFrame([], "detector_id int, hour_start timestamp, messages bigint, waves bigint")
+    return (per_batch.groupBy("detector_id", "hour_start")
+            .agg(F.sum("messages").cast("bigint").alias("messages"), F.sum("waves").cast("bigint").alias("waves")))
 
 
 PAYLOAD_SINK_STREAM_SQL = """

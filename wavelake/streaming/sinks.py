@@ -87,7 +87,8 @@ class KeyedStreamJob:
     ``operation`` is 'insert' (first write of a key wins, existing rows kept), 'upsert'
     (last write of each set column wins), or 'put' for cell tables (newest version per
     cell).  ``on_error`` 'quarantine' keeps bad messages in the rejects log; 'fail' fails
-    the batch, which then writes nothing.
+    the batch, which then writes nothing.  ``compact_every`` snapshots the table after
+    every that many batches, bounding the work of a read.
     """
 
     spark: SparkSession
@@ -98,6 +99,7 @@ class KeyedStreamJob:
     base: DataFrame | None = None
     on_error: str = "quarantine"
     after_batch: list = field(default_factory=list)
+    compact_every: int | None = None
 
     def __post_init__(self):
         if self.operation != "put":
@@ -131,6 +133,8 @@ class KeyedStreamJob:
                 hook(batch, batch_id)
         finally:
             batch.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def writer(self, stream: DataFrame):
         return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
@@ -232,10 +236,12 @@ class AppendOnceSink:
     root: str
     key: tuple = tuple(POSITION)
     partition_by: tuple = ()
+    summaries: dict = field(default_factory=dict)
 
     def __post_init__(self):
         self.log = BatchLog(f"{self.root}/rows")
         self.checkpoint = f"{self.root}/checkpoint"
+        self.summary_logs = {name: BatchLog(f"{self.root}/summaries/{name}") for name in self.summaries}
 
     def _prior(self, rows: DataFrame) -> DataFrame | None:
         """Rows written earlier in the folders this batch touches.
@@ -265,7 +271,20 @@ class AppendOnceSink:
             on = list(dict.fromkeys([*self.partition_by, *self.key]))
             seen = prior.where(F.col(BATCH) < batch_id).select(*on)
             rows = rows.join(seen, on=on, how="left_anti")
-        self.log.write(rows, batch_id, self.partition_by)
+        if not self.summaries:
+            self.log.write(rows, batch_id, self.partition_by)
+            return
+        rows = rows.persist()
+        try:
+            self.log.write(rows, batch_id, self.partition_by)
+            for name, summarize in self.summaries.items():
+                self.summary_logs[name].write(summarize(rows), batch_id)
+        finally:
+            rows.unpersist()
+
+    def summary(self, name: str) -> DataFrame | None:
+        """The per-batch summary ``name`` of the newly appended rows, all batches."""
+        return self.summary_logs[name].read(self.spark)
 
     def run(self, stream: DataFrame, timeout_s: float | None = None):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
