@@ -12,11 +12,8 @@ null, which is what keyed tables hold.  Parsed schemas are cached per worker.
 
 from __future__ import annotations
 
-import json
-import struct
-from functools import lru_cache
-
 import pyarrow as pa
+from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,154 +24,19 @@ from wavelake.operators.joins import broadcast_if_small
 from wavelake.operators.keyed import SEQ, UNSET
 from wavelake.operators.messages import has_header, last_header
 from wavelake.functions.coerce import utf8_text
+from wavelake.operators import avro_datum
+from wavelake.operators.avro_datum import (
+    _ACCEPTS, AvroDatumError, AvroSchemaError, _wire_type, conform, parse_schema, read_datum,
+)
 from wavelake.schemas import TableSpec
 
 # Header names that carry a message's writer schema, by URL or literally.
 URL_HEADER = "flume.avro.schema.url"
 LITERAL_HEADER = "flume.avro.schema.literal"
 
-_PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
-
-
-class AvroSchemaError(ValueError):
-    """The schema is not a flat record of primitives and unions."""
-
-
-class AvroDatumError(ValueError):
-    """The bytes are not exactly one datum of the schema."""
-
-
-def _field_type(t):
-    if isinstance(t, str):
-        if t not in _PRIMITIVES:
-            raise AvroSchemaError(f"unsupported type {t}")
-        return t
-    if isinstance(t, list):
-        return [_field_type(b) for b in t]
-    if isinstance(t, dict) and t.get("type") in _PRIMITIVES:
-        return t["type"] if "logicalType" not in t else (t["type"], t["logicalType"])
-    raise AvroSchemaError(f"unsupported type {t!r}")
-
-
-@lru_cache(maxsize=256)
-def parse_schema(text: str) -> tuple:
-    """Parse a record schema into ((name, type), ...); raises AvroSchemaError."""
-    try:
-        doc = json.loads(text)
-    except (TypeError, ValueError) as exc:
-        raise AvroSchemaError(str(exc)) from exc
-    if not isinstance(doc, dict) or doc.get("type") != "record" or not isinstance(doc.get("fields"), list):
-        raise AvroSchemaError("not a record schema")
-    return tuple((f["name"], _field_type(f["type"])) for f in doc["fields"])
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift, acc = 0, 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise AvroDatumError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read(buf: bytes, pos: int, t) -> tuple[object, str, int]:
-    """Read one value of type ``t``; returns (value, branch type, next position)."""
-    if isinstance(t, list):
-        idx, pos = _read_long(buf, pos)
-        if not 0 <= idx < len(t):
-            raise AvroDatumError("bad union index")
-        return _read(buf, pos, t[idx])
-    base = t[0] if isinstance(t, tuple) else t
-    if base == "null":
-        return None, t, pos
-    if base == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise AvroDatumError("bad boolean")
-        return buf[pos] == 1, t, pos + 1
-    if base in ("int", "long"):
-        v, pos = _read_long(buf, pos)
-        if base == "int" and not -2 ** 31 <= v < 2 ** 31:
-            raise AvroDatumError("int out of range")
-        return v, t, pos
-    if base in ("float", "double"):
-        size = 4 if base == "float" else 8
-        if pos + size > len(buf):
-            raise AvroDatumError("truncated number")
-        return struct.unpack("<f" if size == 4 else "<d", buf[pos:pos + size])[0], t, pos + size
-    n, pos = _read_long(buf, pos)
-    if n < 0 or pos + n > len(buf):
-        raise AvroDatumError("truncated bytes")
-    raw = bytes(buf[pos:pos + n])
-    return (raw.decode("utf-8", "replace") if base == "string" else raw), t, pos + n
-
-
-def read_datum(schema: tuple, buf: bytes) -> dict:
-    """Decode exactly one record datum; returns {field: (value, branch type)}."""
-    pos, out = 0, {}
-    for name, t in schema:
-        value, branch, pos = _read(buf, pos, t)
-        out[name] = (value, branch)
-    if pos != len(buf):
-        raise AvroDatumError("trailing bytes")
-    return out
-
-
-_RANGES = {T.ByteType: (-128, 127), T.ShortType: (-32768, 32767),
-           T.IntegerType: (-2 ** 31, 2 ** 31 - 1), T.LongType: (-2 ** 63, 2 ** 63 - 1)}
-_ACCEPTS = {
-    T.ByteType: {"int", "long"}, T.ShortType: {"int", "long"}, T.IntegerType: {"int", "long"},
-    T.LongType: {"long"}, T.FloatType: {"float"}, T.DoubleType: {"double", "float"},
-    T.BooleanType: {"boolean"}, T.BinaryType: {"bytes"}, T.TimestampType: {"long"},
-}
-
-
-def _wire_type(dtype: T.DataType) -> T.DataType:
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.TimestampType)):
-        return T.LongType()
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return T.DoubleType()
-    return dtype
-
-
 def _conform(spec: TableSpec, record: dict, key_types: dict) -> tuple[dict, list]:
-    """Map record fields to table columns; raises TypeError on a type mismatch."""
-    values, unset = {}, []
-    for c in spec.columns:
-        if c not in record:
-            if c in spec.keys:
-                raise TypeError(f"key {c} absent")
-            unset.append(c)
-            values[c] = None
-            continue
-        value, branch = record[c]
-        base = branch[0] if isinstance(branch, tuple) else branch
-        dtype = spec.type_of(c)
-        if c in key_types and base not in key_types[c]:
-            raise TypeError(f"key {c} is {base}")
-        if value is None:
-            if c in spec.keys:
-                raise TypeError(f"key {c} is null")
-            values[c] = None
-            continue
-        if isinstance(dtype, T.StringType):
-            values[c] = value if isinstance(value, str) else str(value)
-            continue
-        kind = type(dtype)
-        if base not in _ACCEPTS.get(kind, set()):
-            raise TypeError(f"{c}: {base} into {dtype.simpleString()}")
-        if kind in _RANGES:
-            lo, hi = _RANGES[kind]
-            if not lo <= value <= hi:
-                raise TypeError(f"{c} out of range")
-        if isinstance(dtype, T.TimestampType) and isinstance(branch, tuple) and branch[1] == "timestamp-millis":
-            value = value * 1000
-        values[c] = value
-    return values, unset
+    """Map record fields to the columns of ``spec``; raises TypeError on a mismatch."""
+    return conform(spec.columns, {c: spec.type_of(c) for c in spec.columns}, spec.keys, record, key_types)
 
 
 def _decoder_schema(spec: TableSpec) -> T.StructType:
@@ -189,9 +51,18 @@ _ARROW = {T.LongType: "int64", T.DoubleType: "float64", T.StringType: "string",
 
 
 def _decode_udf(spec: TableSpec, key_types: dict):
+    """An Arrow UDF decoding (body, schema_text) into the decoder struct.
+
+    Its closure holds only plain values and PySpark types, and the worker-side reader is
+    pickled by value, so executors need no copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(avro_datum)
     out_schema = _decoder_schema(spec)
     arrow_types = [getattr(pa, _ARROW[type(f.dataType)])() if _ARROW[type(f.dataType)] != "bool" else pa.bool_()
                    for f in out_schema.fields]
+    columns_, keys_ = list(spec.columns), tuple(spec.keys)
+    types_ = {c: spec.type_of(c) for c in columns_}
+    key_types = {k: set(v) for k, v in key_types.items()}
 
     @F.arrow_udf(out_schema)
     def decode(body: pa.Array, schema_text: pa.Array) -> pa.Array:
@@ -205,7 +76,7 @@ def _decode_udf(spec: TableSpec, key_types: dict):
                 if buf is None:
                     raise AvroDatumError("null body")
                 record = read_datum(schema, bytes(buf))
-                values, unset = _conform(spec, record, key_types)
+                values, unset = conform(columns_, types_, keys_, record, key_types)
                 row.update(values)
                 row["unset"] = ",".join(unset)
             except AvroSchemaError:
