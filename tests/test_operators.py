@@ -357,3 +357,18 @@ def test_keyed_job_compacts_every_n_batches(spark, scratch):
     upto, _ = job._latest_snapshot()
     assert upto == 1
     assert [(r.key, bytes(r.payload)) for r in job.current().collect()] == [("k", b"v2")]
+
+
+def test_merge_touched_equals_full_merge(spark):
+    base = spark.createDataFrame([(k, f"a{k}", k) for k in range(20)], "k int, a string, b int")
+    ch = changes_frame(spark, [(3, "x", 1, []), (3, None, None, ["a", "b"]), (25, "n", None, ["b"]), (7, None, 9, ["a"])])
+    for op in (keyed.insert_ignore, keyed.upsert_partial, keyed.upsert):
+        def merge(cur, c, op=op):
+            return op(cur, c, PARTIAL)
+        full = sorted(tuple(r) for r in merge(base, ch).collect())
+        touched = keyed.merge_touched(base, ch, ["k"], merge)
+        assert sorted(tuple(r) for r in touched.collect()) == full
+        assert sorted(tuple(r) for r in keyed.merge_touched(base, ch, ["k"], merge, max_touched=1).collect()) == full
+    from tests.oracle import plan_text
+    plan = plan_text(keyed.merge_touched(base, ch, ["k"], lambda cur, c: keyed.upsert_partial(cur, c, PARTIAL)))
+    assert "BroadcastHashJoin LeftAnti" in plan

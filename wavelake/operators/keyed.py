@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavelake.operators.joins import row_count_at_most
 from wavelake.schemas import TableSpec
 
 SEQ = "_seq"
@@ -139,3 +140,24 @@ def insert_conflicts(changes: DataFrame, keys: list[str], current: DataFrame | N
         return repeated
     existing = counts.join(current.select(*keys).distinct(), on=keys, how="left_semi")
     return repeated.unionByName(existing).distinct()
+
+
+def merge_touched(current: DataFrame | None, changes: DataFrame, keys: list[str], merge,
+                  max_touched: int = 1_000_000) -> DataFrame:
+    """Apply ``merge(current, changes)`` only where the changes touch ``current``.
+
+    When the distinct keys of ``changes`` are proven few (at most ``max_touched``), they
+    are broadcast: rows of ``current`` with other keys pass through untouched, without a
+    shuffle, and only the affected rows are merged with the changes.  Otherwise the
+    whole table is merged.  The result equals ``merge(current, changes)`` either way.
+    """
+    if current is None:
+        return merge(None, changes)
+    touched = changes.select(*keys).distinct()
+    if not row_count_at_most(touched, max_touched):
+        return merge(current, changes)
+    touched = F.broadcast(touched)
+    untouched = current.join(touched, on=keys, how="left_anti")
+    affected = current.join(touched, on=keys, how="left_semi")
+    merged = merge(affected, changes)
+    return untouched.select(*merged.columns).unionByName(merged)

@@ -267,7 +267,8 @@ def keyvalue_cell_stream(spark: SparkSession, root: str, work: str | None = None
     messages without a separator in its rejects.
     """
     work = _work(spark, work, "keyvalue_cell_stream")
-    job = KeyedStreamJob(spark, work, CELLS_SPEC, "put", keyvalue_cell_decoder, base=load(spark, root, "cells"))
+    job = KeyedStreamJob(spark, work, CELLS_SPEC, "put", keyvalue_cell_decoder, base=load(spark, root, "cells"),
+                         base_unique=False)
     job.run(_messages(spark, root, source, topics.SOH_TOPIC))
     return job.current()
 

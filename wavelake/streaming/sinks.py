@@ -8,7 +8,8 @@ stream checkpoint lives inside the table folder, so table and offsets move toget
 * :class:`BatchLog` is that per-batch folder;
 * :class:`KeyedStreamJob` decodes each batch into changes and quarantined messages; the
   keyed table is the merge (insert, upsert, partial upsert or cell put) of a base table
-  with all logged changes, computed on read as one keyed aggregation; a snapshot taken
+  with all logged changes, computed on read as one keyed aggregation over the rows the
+  changes touch (other base rows pass through a broadcast anti join); a snapshot taken
   by ``compact`` bounds that read to the batches after it;
 * :class:`AppendOnceSink` appends rows at most once per key (a topic position), dropping
   redelivered copies within a batch and against earlier batches.
@@ -88,7 +89,10 @@ class KeyedStreamJob:
     (last write of each set column wins), or 'put' for cell tables (newest version per
     cell).  ``on_error`` 'quarantine' keeps bad messages in the rejects log; 'fail' fails
     the batch, which then writes nothing.  ``compact_every`` snapshots the table after
-    every that many batches, bounding the work of a read.
+    every that many batches, bounding the work of a read.  ``base_unique`` says the base
+    holds one row per key, so reads merge only the keys the changes touch; a base with
+    several rows per key (such as a cell table with old versions) is merged whole until
+    the first snapshot.
     """
 
     spark: SparkSession
@@ -100,6 +104,7 @@ class KeyedStreamJob:
     on_error: str = "quarantine"
     after_batch: list = field(default_factory=list)
     compact_every: int | None = None
+    base_unique: bool = True
 
     def __post_init__(self):
         if self.operation != "put":
@@ -170,10 +175,19 @@ class KeyedStreamJob:
                 return base.select(*self.spec.columns)
             return self.spark.createDataFrame([], self.spec.schema)
         if self.operation == "put":
-            return cell_ops.put_cells(base, changes).select(*self.spec.columns)
-        if self.operation == "insert":
-            return keyed.insert_ignore(base, changes, self.spec)
-        return keyed.upsert_partial(base, changes, self.spec)
+            def merge(cur, ch):
+                return cell_ops.put_cells(cur, ch).select(*self.spec.columns)
+        elif self.operation == "insert":
+            def merge(cur, ch):
+                return keyed.insert_ignore(cur, ch, self.spec)
+        else:
+            def merge(cur, ch):
+                return keyed.upsert_partial(cur, ch, self.spec)
+        if base is not None:
+            base = base.select(*self.spec.columns)
+        if base is not None and snapshot is None and not self.base_unique:
+            return merge(base, changes)
+        return keyed.merge_touched(base, changes, list(self.spec.keys), merge)
 
     def offset_ranges(self) -> DataFrame | None:
         """Per micro-batch: topic, partition, first offset, one past the last, events read."""
