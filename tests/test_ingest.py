@@ -130,3 +130,17 @@ def test_line_rejects_cases(spark):
                    "a,1,2,3,4,0.1,0.1234,0.1234,5": ("bad_value", "amplitude_1"),
                    "a,1,2,3,4,0.1234,0.1234,0.1234,5,x": ("extra_fields", None),
                    "a, 1,2,3,4,0.1234,0.1234,0.1234,5": ("bad_value", "detector_id")}
+
+
+def test_external_table_keeps_files(spark, sf001, scratch):
+    from wavelake.schemas import MEASUREMENTS
+    from wavelake.sources import landing
+
+    path = os.path.join(scratch, "external-landed")
+    g.measurement_full_import(spark, sf001, target=path)
+    df = landing.external_table(spark, "wavelake_test.external_measurements", path, MEASUREMENTS, "csv",
+                                {"nullValue": "null", "quote": ""})
+    assert df.count() == duck(sf001).sql("SELECT count(*) FROM measurements").fetchall()[0][0]
+    assert df.schema["amplitude_1"].dataType.simpleString() == "decimal(7,4)"
+    spark.sql("DROP TABLE wavelake_test.external_measurements")
+    assert any(f.startswith("part-") for f in os.listdir(path))

@@ -65,3 +65,18 @@ def run_available(writer, timeout_s: float | None = None):
 def run_every(writer, seconds: float):
     """Start ``writer`` as a long-running query with a micro-batch every ``seconds``."""
     return writer.trigger(processingTime=f"{seconds} seconds").start()
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, options: dict | None = None) -> None:
+    """Write envelopes (partition, key, body, optional headers) to a Kafka topic.
+
+    Keeps each message's partition, so offsets assigned by a publisher stay per partition.
+    Needs the Kafka connector on the classpath.
+    """
+    cols = [F.lit(topic).alias("topic"), F.col("partition"), F.col("key"), F.col("body").alias("value")]
+    if "headers" in messages.columns:
+        cols.append(F.col("headers"))
+    writer = messages.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", servers)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
