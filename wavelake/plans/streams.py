@@ -53,6 +53,7 @@ def message_source(spark: SparkSession, root: str, topic_names=None, max_files_p
 # Decoders: a micro-batch of envelopes → (changes, rejected messages).
 
 def csv_decoder(batch: DataFrame):
+    """Comma measurement records as changes ordered by message position."""
     good, bad = split_errors(decode.csv_measurements(batch))
     return good.withColumn(SEQ, decode.message_seq()), bad
 
@@ -68,22 +69,26 @@ def soh_decoder(batch: DataFrame):
 
 
 def regex_decoder(batch: DataFrame):
+    """Readings changes, one per pattern match; unmatched and NULL bodies are rejected."""
     changes = topics.reading_changes(batch).where(F.col(ERROR).isNull())
     rejects = decode.unmatched_messages(batch, topics.READING_PATTERN)
     return changes, rejects.select(*POSITION, F.col(ERROR).alias("reason"), "body")
 
 
 def avro_decoder(registry: DataFrame):
+    """Readings changes from Avro datums, with schemas resolved through ``registry``."""
     def run(batch: DataFrame):
         return split_errors(topics.avro_reading_changes(batch, registry))
     return run
 
 
 def keyed_payload_decoder(batch: DataFrame):
+    """Payloads keyed by their last 'key' header; messages without one are rejected."""
     return split_errors(decode.header_keyed_rows(batch))
 
 
 def payload_decoder(batch: DataFrame):
+    """Raw bodies keyed by their own bytes; NULL bodies are rejected."""
     return split_errors(decode.payload_rows(batch))
 
 
