@@ -3,7 +3,7 @@
 Spark's own casts are laxer than the JVM parsers that the senders and sinks use
 (``try_cast(' 1 ' as int)`` is 1, ``try_cast('inf' as double)`` is Infinity), so each
 rule guards the text with a pattern of the accepted grammar before casting.  All of it
-stays in whole-stage codegen: no Python runs per row.
+stays in the JVM: no Python runs per row.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Every decoder keeps the envelope's position columns and ``ts`` and reports a failed
 message in a ``_error`` column (NULL when the message decoded), so one pass splits good
 rows from quarantined ones.  All decoding is built from column expressions (``split``,
-``regexp_extract_all``, guarded casts) and runs inside whole-stage codegen.
+``regexp_extract_all``, guarded casts) evaluated in the JVM, with no per-row Python.
 """
 
 from __future__ import annotations
