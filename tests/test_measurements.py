@@ -130,3 +130,11 @@ def test_unknown_key_wave_is_searched_but_not_reported(spark):
     assert sorted((r.measurement_id, r.galaxy_name) for r in flagged) == [("m2", "g1 "), ("m2", "g1 copy")]
     orphans = waves.orphan_measurements(fact, dets, gals, asts).collect()
     assert [(r.measurement_id, r.missing) for r in orphans] == [("m1", "galaxy")]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_boundary_measurements(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = m.boundary_measurements(spark, root)
+    assert_same(got, root, m.BOUNDARY_MEASUREMENTS_SQL)
+    assert got.count() > 0

@@ -355,3 +355,11 @@ def test_keyed_jobs_over_many_batches(spark, sf01, scratch):
     counts_one = streams.hourly_wave_counts(spark, sf01, work(scratch, "one-hourly"))
     counts_many = streams.hourly_wave_counts(spark, sf01, work(scratch, "many-hourly"), source=src())
     assert spark_rows(counts_many) == spark_rows(counts_one)
+
+
+def test_stream_sink_metrics(spark, sf01, scratch):
+    from tests.oracle import assert_same
+    from wavelake.plans import topics
+
+    got = streams.stream_sink_metrics(spark, sf01, work(scratch, "sink-metrics"))
+    assert_same(got, sf01, topics.SINK_BATCH_METRICS_SQL)

@@ -7,10 +7,13 @@ as views under their names) states it, and the tests compare the two.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.functions.keys import md5_sample_predicate
+from wavelake.functions.predicates import HIGH, LOW, wave_predicate
 from wavelake.operators import keyed, sketches, waves
 from wavelake.operators.cells import measurement_cells as to_cells
 from wavelake.plans.tables import load, star
@@ -181,3 +184,21 @@ def measurement_cells(spark: SparkSession, root: str) -> DataFrame:
     """Each non-NULL measurement value as a cell keyed by measurement id."""
     df = load(spark, root, "measurements").select(*MEASUREMENT_COLUMNS)
     return to_cells(df, "measurement_id")
+
+
+BOUNDARY_MEASUREMENTS_SQL = """
+SELECT * FROM measurements
+WHERE amplitude_1 >= 0.995 AND amplitude_2 <= 0.005 AND amplitude_3 >= 0.995
+  AND NOT (amplitude_1 > 0.995 AND amplitude_2 < 0.005 AND amplitude_3 > 0.995)
+"""
+
+
+def boundary_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows that are waves only if the thresholds were inclusive.
+
+    An amplitude lies exactly on 0.9950 or 0.0050; the strict rule rejects these rows.
+    Their number shows how much the choice of strict comparison matters.
+    """
+    inclusive = ((F.col("amplitude_1") >= F.lit(Decimal(HIGH))) & (F.col("amplitude_2") <= F.lit(Decimal(LOW)))
+                 & (F.col("amplitude_3") >= F.lit(Decimal(HIGH))))
+    return load(spark, root, "measurements").where(inclusive & ~wave_predicate())

@@ -384,3 +384,15 @@ def hourly_wave_counts(spark: SparkSession, root: str, work: str | None = None,
 PAYLOAD_SINK_STREAM_SQL = """
 SELECT DISTINCT body AS payload FROM messages WHERE topic = 'payloads.raw' AND body IS NOT NULL
 """
+
+
+def stream_sink_metrics(spark: SparkSession, root: str, work: str | None = None,
+                        source: DataFrame | None = None, batch_size: int = 100) -> DataFrame:
+    """Sink batches observed while streaming raw payloads into their keyed table.
+
+    Each micro-batch's events are drained ``batch_size`` at a time; the counts come from
+    the per-batch offset ranges the job records.
+    """
+    job = KeyedStreamJob(spark, _work(spark, work, "stream_sink_metrics"), PAYLOAD_SPEC, "insert", payload_decoder)
+    job.run(_messages(spark, root, source, topics.RAW_TOPIC))
+    return job.sink_metrics(batch_size)
