@@ -144,3 +144,40 @@ def test_external_table_keeps_files(spark, sf001, scratch):
     assert df.schema["amplitude_1"].dataType.simpleString() == "decimal(7,4)"
     spark.sql("DROP TABLE wavelake_test.external_measurements")
     assert any(f.startswith("part-") for f in os.listdir(path))
+
+
+def test_jdbc_source_issues_one_range_query_per_slice(spark):
+    from wavelake.sources.imports import JdbcSource
+
+    calls = []
+
+    class Reader:
+        # Stands in for spark.read: records what the import asks the database for.
+        def jdbc(self, url, table, predicates=None, properties=None):
+            calls.append((url, table, predicates))
+            return self
+
+        def agg(self, *cols):
+            return self
+
+        def first(self):
+            return {"lo": 1, "hi": 8}
+
+        def sample(self, *args):
+            calls.append(("sample",) + args)
+            return self
+
+    class Session:
+        read = Reader()
+
+    src = JdbcSource(Session(), "jdbc:db://host/x", table="measurements")
+    src.read_slices("detector_id", 4)
+    preds = calls[-1][2]
+    assert len(preds) == 4 and preds[0].endswith("OR detector_id IS NULL")
+    assert preds[1:] == ["detector_id >= 3 AND detector_id < 5", "detector_id >= 5 AND detector_id < 7",
+                         "detector_id >= 7"]
+    sampled = JdbcSource(Session(), "jdbc:db://host/x", table="measurements", sample_clause="SAMPLE(1)")
+    sampled.read_slices("detector_id", 4, sample_fraction=0.01)
+    assert calls[-1][1] == "(SELECT * FROM measurements SAMPLE(1)) src" and calls[-1][0] != "sample"
+    JdbcSource(Session(), "jdbc:db://host/x", query="SELECT * FROM m").read_slices("detector_id", 2, 0.01, 5)
+    assert calls[-1] == ("sample", False, 0.01, 5)
