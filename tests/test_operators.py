@@ -372,3 +372,26 @@ def test_merge_touched_equals_full_merge(spark):
     from tests.oracle import plan_text
     plan = plan_text(keyed.merge_touched(base, ch, ["k"], lambda cur, c: keyed.upsert_partial(cur, c, PARTIAL)))
     assert "BroadcastHashJoin LeftAnti" in plan
+
+
+def test_strict_insert_stream_fails_on_repeated_keys(spark, scratch):
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import DuplicateKeyError, KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "strict-job"), KEYED_PAYLOAD_SPEC, "insert",
+                         keyed_payload_decoder, ignore_duplicates=False)
+    k0 = [{"key": "key", "value": b"key-0"}]
+    k1 = [{"key": "key", "value": b"key-1"}]
+    first = msgs(spark, ["a"], headers={0: k0})
+    job.process(first, 0)
+    job.process(first, 0)
+    with pytest.raises(DuplicateKeyError):
+        job.process(msgs(spark, ["b", "c"], headers={0: k1, 1: k1}), 1)
+    with pytest.raises(DuplicateKeyError):
+        job.process(msgs(spark, ["d"], headers={0: k0}), 1)
+    assert job.offset_ranges().select("batch").distinct().count() == 1
+    job.process(msgs(spark, ["e"], headers={0: k1}), 1)
+    assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("key-0", b"a"), ("key-1", b"e")]

@@ -36,6 +36,10 @@ OPERATIONS = ("insert", "upsert")
 BATCH = "batch"
 
 
+class DuplicateKeyError(RuntimeError):
+    """A strict insert met a key that is already written; the batch wrote nothing."""
+
+
 def validate_options(table: str | None, operation: str | None) -> str:
     """Check sink options before a query starts; returns the normalised operation."""
     if not table:
@@ -92,7 +96,8 @@ class KeyedStreamJob:
     every that many batches, bounding the work of a read.  ``base_unique`` says the base
     holds one row per key, so reads merge only the keys the changes touch; a base with
     several rows per key (such as a cell table with old versions) is merged whole until
-    the first snapshot.
+    the first snapshot.  With ``ignore_duplicates=False`` an insert batch that repeats a key
+    (within itself, against the base or earlier batches) fails before writing.
     """
 
     spark: SparkSession
@@ -105,6 +110,7 @@ class KeyedStreamJob:
     after_batch: list = field(default_factory=list)
     compact_every: int | None = None
     base_unique: bool = True
+    ignore_duplicates: bool = True
 
     def __post_init__(self):
         if self.operation != "put":
@@ -129,6 +135,8 @@ class KeyedStreamJob:
             changes, rejects = self.decoder(batch)
             if self.on_error == "fail" and rejects.limit(1).count() > 0:
                 raise ValueError(f"batch {batch_id} has undecodable messages")
+            if self.operation == "insert" and not self.ignore_duplicates:
+                self._check_strict(changes, batch_id)
             self.ranges_log.write(ranges, batch_id)
             keep = [c for c in changes.columns if c in self.spec.columns or c in
                     (keyed.SEQ, keyed.UNSET, "partition", "offset")]
@@ -141,6 +149,25 @@ class KeyedStreamJob:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def _check_strict(self, changes: DataFrame, batch_id: int) -> None:
+        """Fail the batch, before it writes, if it would insert a key twice.
+
+        Keys repeated within the batch, present in the base, or written by an earlier batch
+        conflict; the batch's own earlier attempt (a replay) does not.
+        """
+        keys = list(self.spec.keys)
+        earlier = self.logged_changes()
+        existing = None
+        if earlier is not None:
+            existing = earlier.where(F.col(BATCH) < batch_id).select(*keys)
+        if self.base is not None:
+            base_keys = self.base.select(*keys)
+            existing = base_keys if existing is None else existing.unionByName(base_keys)
+        conflicts = keyed.insert_conflicts(changes, keys, existing)
+        if conflicts.limit(1).count() > 0:
+            sample = [tuple(r) for r in conflicts.limit(5).collect()]
+            raise DuplicateKeyError(f"batch {batch_id} repeats keys, e.g. {sample}; nothing written")
+
     def writer(self, stream: DataFrame):
         return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
 
