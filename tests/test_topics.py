@@ -137,3 +137,14 @@ def test_quarantine_matches_brute_force(spark, request, which):
     want = _brute_quarantine(root)
     assert got == want
     assert {v[0] for v in want.values()} >= {"no_match", "unknown_schema", "type_mismatch", "missing_key", "short_record"}
+
+
+def test_strict_payload_insert_writes_nothing_on_conflict(spark, sf01, scratch):
+    import os
+
+    from wavelake.streaming.sinks import DuplicateKeyError
+
+    target = os.path.join(scratch, "strict-payloads")
+    with pytest.raises(DuplicateKeyError):
+        t.strict_payload_insert(spark, sf01, target)
+    assert not os.path.exists(target)

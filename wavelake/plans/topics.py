@@ -15,6 +15,7 @@ from wavelake.operators import avro, decode, keyed, messages
 from wavelake.operators.decode import ERROR, RegexSpec
 from wavelake.plans.tables import load
 from wavelake.schemas import POSITION, READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS
+from wavelake.streaming.sinks import DuplicateKeyError
 
 CSV_TOPIC = "measures.csv"
 SOH_TOPIC = "measures.soh"
@@ -141,10 +142,6 @@ WHERE topic = 'payloads.raw' AND body IS NOT NULL GROUP BY body HAVING count(*)
 """
 
 
-class DuplicateKeyError(RuntimeError):
-    """A strict insert found keys written more than once; nothing was written."""
-
-
 def strict_payload_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """The conflict report of a strict insert of raw payloads into a payload-keyed table."""
     rows = decode.payload_rows(messages.topic(load(spark, root, "messages"), RAW_TOPIC))
