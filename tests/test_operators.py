@@ -395,3 +395,18 @@ def test_strict_insert_stream_fails_on_repeated_keys(spark, scratch):
     assert job.offset_ranges().select("batch").distinct().count() == 1
     job.process(msgs(spark, ["e"], headers={0: k1}), 1)
     assert sorted((r.key, bytes(r.payload)) for r in job.current().collect()) == [("key-0", b"a"), ("key-1", b"e")]
+
+
+def test_keyed_job_logs_offset_ranges(spark, scratch, caplog):
+    import logging
+    import os
+
+    from wavelake.plans.streams import keyed_payload_decoder
+    from wavelake.schemas import KEYED_PAYLOAD_SPEC
+    from wavelake.streaming.sinks import KeyedStreamJob
+
+    job = KeyedStreamJob(spark, os.path.join(scratch, "logged-job"), KEYED_PAYLOAD_SPEC, "insert", keyed_payload_decoder)
+    with caplog.at_level(logging.INFO, logger="wavelake.streaming.sinks"):
+        job.process(msgs(spark, ["a", "b"], headers={0: [{"key": "key", "value": b"k"}]}), 0)
+    text = caplog.text
+    assert "batch 0 read t[0] offsets 0 until 2 (2 events)" in text and "batch 0 rejected 1 messages" in text

@@ -17,6 +17,7 @@ stream checkpoint lives inside the table folder, so table and offsets move toget
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
 from wavelake.streaming.topic import run_available, run_every
 
+log = logging.getLogger(__name__)
+
 OPERATIONS = ("insert", "upsert")
 BATCH = "batch"
 
@@ -142,6 +145,7 @@ class KeyedStreamJob:
                     (keyed.SEQ, keyed.UNSET, "partition", "offset")]
             self.changes.write(changes.select(*keep), batch_id)
             self.rejects_log.write(rejects, batch_id)
+            self._report(batch_id)
             for hook in self.after_batch:
                 hook(batch, batch_id)
         finally:
@@ -149,6 +153,18 @@ class KeyedStreamJob:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def _report(self, batch_id: int) -> None:
+        """Log the batch's offset ranges (one row per topic partition read) and rejects."""
+        if not log.isEnabledFor(logging.INFO):
+            return
+        written = self.ranges_log.read(self.spark).where(F.col(BATCH) == batch_id)
+        for r in written.collect():
+            log.info("batch %s read %s[%s] offsets %s until %s (%s events)", batch_id, r["topic"],
+                     r["partition"], r["from_offset"], r["until_offset"], r["events"])
+        rejected = self.rejects_log.read(self.spark)
+        if rejected is not None:
+            log.info("batch %s rejected %s messages", batch_id, rejected.where(F.col(BATCH) == batch_id).count())
+
     def _check_strict(self, changes: DataFrame, batch_id: int) -> None:
         """Fail the batch, before it writes, if it would insert a key twice.
 
