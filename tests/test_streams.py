@@ -363,3 +363,36 @@ def test_stream_sink_metrics(spark, sf01, scratch):
 
     got = streams.stream_sink_metrics(spark, sf01, work(scratch, "sink-metrics"))
     assert_same(got, sf01, topics.SINK_BATCH_METRICS_SQL)
+
+
+def test_live_hourly_counts_match_exact_counts_in_one_batch(spark, sf01, scratch):
+    live = streams.hourly_wave_counts_live(spark, sf01, work(scratch, "live-hourly"))
+    exact = streams.hourly_wave_counts(spark, sf01, work(scratch, "exact-hourly"))
+    assert spark_rows(live) == spark_rows(exact)
+
+
+def test_live_hourly_counts_drop_rows_beyond_lateness(spark, scratch):
+    from wavelake.schemas import MESSAGES
+
+    folder = work(scratch, "live-late-topic")
+    base = dt.datetime(2026, 5, 1, 12, tzinfo=dt.timezone.utc)
+    ms = ref.epoch_ms(base)
+
+    # Made-up comma records: two on time, then (once the watermark has moved) one 5 h and
+    # one 10 h older than them.
+    def msg(offset, event_ms):
+        body = f"m{offset},1,1,1,{event_ms},0.5,0.5,0.5".encode()
+        return ("measures.csv", 0, offset, base, None, body, [])
+
+    batches = [[msg(0, ms)], [msg(1, ms + 60_000)], [msg(2, ms + 120_000)],
+               [msg(3, ms - 5 * 3_600_000), msg(4, ms - 10 * 3_600_000)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+        for f in glob.glob(os.path.join(folder, f"b{i}", "*.parquet")):
+            os.utime(f, (1_000_000 + i, 1_000_000 + i))
+    from wavelake.streaming.topic import file_stream
+
+    live = streams.hourly_wave_counts_live(spark, "", work(scratch, "live-late"),
+                                           source=file_stream(spark, folder + "/*", "*.parquet", 1))
+    got = {r.hour_start.hour: r.messages for r in live.collect()}
+    assert got == {12: 3, 7: 1}

@@ -34,6 +34,7 @@ from wavelake.schemas import (
     READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS, STREAM_MEASUREMENTS_SPEC,
 )
 from wavelake.session import work_dir
+from wavelake.streaming.sinks import BATCH as BATCH_COLUMN
 from wavelake.streaming.sinks import AppendOnceSink, BatchLog, KeyedStreamJob, split_errors
 from wavelake.streaming.topic import file_stream, run_available, topic_stream
 
@@ -396,3 +397,37 @@ def stream_sink_metrics(spark: SparkSession, root: str, work: str | None = None,
     job = KeyedStreamJob(spark, _work(spark, work, "stream_sink_metrics"), PAYLOAD_SPEC, "insert", payload_decoder)
     job.run(_messages(spark, root, source, topics.RAW_TOPIC))
     return job.sink_metrics(batch_size)
+
+
+def hourly_wave_counts_live(spark: SparkSession, root: str, work: str | None = None,
+                            source: DataFrame | None = None, lateness_hours: float = 6.0,
+                            slack_hours: float = 1.0) -> DataFrame:
+    """Per-detector hourly counts kept in Structured Streaming state, with bounded lateness.
+
+    An event-time watermark on the measurement time (``lateness_hours`` plus
+    ``slack_hours``) bounds the state: redelivered positions are dropped within the
+    watermark, and hourly windows are updated in place (update mode) and written per
+    micro-batch; the current value of a window is its latest update.  Rows later than the
+    watermark are not counted, and a wildly wrong event time can advance the watermark, so
+    :func:`hourly_wave_counts` remains the exact form; this one keeps state bounded for a
+    long-running service.
+    """
+    delay = f"{int((lateness_hours + slack_hours) * 3600)} seconds"
+    events = decoded_stream(spark, root, source).withColumn(
+        "event_time", F.timestamp_millis(F.col("measurement_time")))
+    counts = (events.withWatermark("event_time", delay)
+              .dropDuplicatesWithinWatermark(POSITION)
+              .groupBy("detector_id", F.window("event_time", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_wave(as_double=True)).cast("bigint").alias("waves"))
+              .select("detector_id", F.col("w.start").alias("hour_start"), "messages", "waves"))
+    updates = BatchLog(f"{_work(spark, work, 'hourly_wave_counts_live')}/updates")
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: updates.write(df, batch_id))
+              .option("checkpointLocation", f"{updates.root}_checkpoint"))
+    run_available(writer)
+    rows = updates.read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "detector_id int, hour_start timestamp, messages bigint, waves bigint")
+    latest = F.max_by(F.struct("messages", "waves"), F.col(BATCH_COLUMN)).alias("_v")
+    return (rows.groupBy("detector_id", "hour_start").agg(latest)
+            .select("detector_id", "hour_start", "_v.messages", "_v.waves"))
