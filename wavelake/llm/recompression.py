@@ -105,6 +105,7 @@ def _asks(ids: np.ndarray, key: np.ndarray, check: np.ndarray, any_other: bool)
 
     The others are settled here (``known``); they get a group of their own, marked by a
     negative ``check``, so a key that very many documents hold makes few rows in one group.
+    ``key`` is null where it equals ``spot``.
     """
     order = np.lexsort((ids, key))
     ids, key, check = ids[order], key[order], check[order]
@@ -117,7 +118,7 @@ def _asks(ids: np.ndarray, key: np.ndarray, check: np.ndarray, any_other: bool)
     spot = np.where(new_key, key, mix(key ^ mix(ids.astype(np.uint64))))
     return pa.RecordBatch.from_arrays(
         [pa.array(spot.view(np.int64)), pa.array(np.where(new_key, check, -1).astype(np.int32)), pa.array(ids),
-         pa.array(key.view(np.int64)), pa.array(known)], ["spot", "check", "id", "key", "known"])
+         pa.array(key.view(np.int64), mask=new_key), pa.array(known)], ["spot", "check", "id", "key", "known"])
 
 
 _ASK = "spot long, check int, id long, key long, known boolean"
@@ -127,7 +128,7 @@ def _settled(asks: DataFrame, any_other: bool, name: str) -> DataFrame:
     """Per document the keys that another (or only a smaller) document holds too."""
     group = Window.partitionBy("spot", "check").orderBy("id")
     other = (F.lag("id").over(group).isNotNull() | F.lead("id").over(group).isNotNull()) if any_other else F.rank().over(group) > 1
-    return asks.withColumn("held", F.col("known") | other).where("held").groupBy(F.col("id").alias("_owner")).agg(F.collect_list("key").alias(name))
+    return asks.withColumn("held", F.col("known") | other).where("held").groupBy(F.col("id").alias("_owner")).agg(F.collect_list(F.coalesce("key", "spot")).alias(name))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text: str = "text",
@@ -159,7 +160,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
                 yield _asks(ids[words.row[use]], key, np.zeros(len(key)), True)
 
     def ask_windows(batches):
-        for block in blocks(batches, text):
+        found = (batch.filter(batch.column(batch.schema.get_field_index("_shared")).is_valid()) for batch in batches)
+        for block in blocks(found, text):
             words, (ids, _) = _Windows(block, window), ids_of(block)
             use = _listed(block, "_shared", words.row, words.anchors())
             if use.any():
@@ -186,7 +188,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
                 [*columns, pa.array(np.diff(words.first)), pa.array(removed.astype(np.int64)), pa.array(kept, pa.binary()).cast(pa.string())], names)
 
     shared = _settled(docs.select(id_column, text).mapInArrow(ask_anchors, _ASK), True, "_shared")
-    asked = dealt.join(shared, dealt[id_column] == shared["_owner"]).drop("_owner").mapInArrow(ask_windows, _ASK)
+    # a left join like the last one, so that both read the same shuffle of the texts
+    asked = dealt.join(shared, dealt[id_column] == shared["_owner"], "left").drop("_owner").mapInArrow(ask_windows, _ASK)
     held = _settled(asked, False, "_held")
     out = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
     return dealt.join(held, dealt[id_column] == held["_owner"], "left").drop("_owner").mapInArrow(cut, out)
