@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 #: Directions to project on, at least; they come in full sets at right angles to each other.
 PROJECTIONS = 64
 #: Share of the windows that a vector must be in, and share of a block's vectors to verify.
-THRESHOLD, VERIFIED = 0.9, 0.06
+THRESHOLD, VERIFIED = 0.92, 0.04
 #: First half-width of the windows, in mean sizes of a projection, and the factor by which they widen.
-WIDTH, GROWTH = 1.5, 1.12
+WIDTH, GROWTH = 1.9, 1.12
 VECTORS, QUERIES = 16_384, 4_096
 
 
@@ -50,10 +50,8 @@ class CollisionIndex:
     def candidates(self, query: np.ndarray, window: np.ndarray, half: float, least: int) -> np.ndarray:
         """At least ``least`` vectors (or all) that collide with the query in enough windows."""
         m, n = self.order.shape
-        hits = np.full(n, m, np.int16)  # less the windows that do not reach a vector
-        for order, (a, b) in zip(self.order, window.tolist()):
-            hits[order[:a]] -= 1
-            hits[order[b:]] -= 1
+        beyond = [x for order, (a, b) in zip(self.order, window.tolist()) for x in (order[:a], order[b:])]
+        hits = m - np.bincount(np.concatenate(beyond), minlength=n)  # all windows but those that do not reach a vector
         while np.count_nonzero(found := hits >= THRESHOLD * m) < min(least, n):
             half *= GROWTH
             wider = self.windows(query[None], half)[0]
