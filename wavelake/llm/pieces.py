@@ -13,17 +13,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from wavelake.llm.blocks import blocks
 
 SPACE = "▁"
-#: Units that a worker keeps the encoding of, and the longest unit kept.
-KEPT_UNITS, KEPT_LENGTH = 600_000, 40
+#: Units that a worker keeps the encoding of (the first it meets, which are mostly the most
+#: frequent), the longest unit kept, and the characters whose suffixes are sorted at once.
+KEPT_UNITS, KEPT_LENGTH, SORTED = 250_000, 40, 150_000
 #: Pairs of tokens that a worker keeps the answer for.
 KEPT_PAIRS = 4_000_000
 
@@ -76,7 +79,7 @@ class Encoder:
         self.id_of = np.array([pieces.ids[p] for p in order], np.int32)
         self.unit = re.compile(_unit_pattern(order))
         self.gap = next(c for c in map(chr, range(1, 0x110000)) if not any(c in p for p in pieces.ids))
-        self.kept: dict[str, bytes] = {}
+        self.kept = _Kept()
         self.pairs, self.stay = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _stays(self, left: str, right: str) -> bool:
@@ -108,8 +111,8 @@ class Encoder:
                 new = np.unique(code)
             names, n = self.names, len(self.names)
             stay = np.array([self._stays(str(names[c // n]), str(names[c % n])) for c in new.tolist()], bool)
-            order = np.argsort(pairs := np.r_[self.pairs, new])
-            self.pairs, self.stay = pairs[order], np.r_[self.stay, stay][order]
+            spots = np.searchsorted(self.pairs, new)
+            self.pairs, self.stay = np.insert(self.pairs, spots, new), np.insert(self.stay, spots, stay)
             at = np.searchsorted(self.pairs, code)
         return self.stay[at]
 
@@ -171,27 +174,29 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         split = [self.unit.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        fresh = set().union(*split).difference(self.kept)
-        table = self.kept
-        if fresh:
-            if len(self.kept) + len(fresh) > KEPT_UNITS:
-                self.kept.clear()
-                fresh = set().union(*split)
-            found = self.learn(fresh)
-            self.kept.update((u, ids) for u, ids in found.items() if len(u) <= KEPT_LENGTH)
-            table = self.kept | found if len(self.kept) < len(found) else _Both(self.kept, found)
-        return [np.frombuffer(b"".join(map(table.__getitem__, units)), np.int32) for units in split]
-
-
-class _Both(dict):
-    """Looks a unit up among those kept and then among those just found."""
-
-    def __init__(self, kept: dict, found: dict):
-        super().__init__(found)
-        self.first = kept
+        found, part, size = {}, [], 0
+        for unit in set().union(*split).difference(self.kept):
+            part.append(unit)
+            size += len(unit) + 1
+            if size > SORTED:
+                found.update(self.learn(part))
+                part, size = [], 0
+        if part:
+            found.update(self.learn(part))
+        self.kept.fresh = found
+        out = [np.frombuffer(b"".join(map(self.kept.__getitem__, units)), np.int32) for units in split]
+        room = KEPT_UNITS - len(self.kept)
+        self.kept.update(islice(((u, ids) for u, ids in found.items() if len(u) <= KEPT_LENGTH), max(room, 0)))
+        return out
+
+
+class _Kept(dict):
+    """The units kept, and behind them those just found."""
+
+    fresh: dict[str, bytes]
 
     def __missing__(self, unit: str) -> bytes:
-        return self.first[unit]
+        return self.fresh[unit]
 
 
 def _unit_pattern(pieces: list[str]) -> str:
@@ -203,6 +208,11 @@ def _unit_pattern(pieces: list[str]) -> str:
     marks = {c for p in pieces for c in p if not (c.isalpha() or c.isdecimal()) and c not in (SPACE, "\n")}
     while bad := {b for p in pieces for a, b in zip(p, p[1:]) if b in marks and a not in marks and a != SPACE}:
         marks -= bad
+    # the ASCII ones are enough, with those that a piece has before them
+    few = {c for c in marks if c.isascii()}
+    while more := {a for p in pieces for a, b in zip(p, p[1:]) if b in few and a in marks} - few:
+        few |= more
+    marks = few
     line = "" if any("\n" in p for p in pieces) else "\n"
     some = re.escape("".join(sorted(marks)))
     lead = f"[{some}]*" if some else ""
@@ -225,7 +235,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
 
     def run(batches):
         encoder = _encoder(pieces)
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, 1 << 20):
             ids = encoder.encode([block.text(i).decode() for i in range(block.batch.num_rows)])
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
@@ -244,14 +254,16 @@ def decode(rows: DataFrame, pieces: Pieces, ids: str = "token_ids") -> DataFrame
     names = [*rows.columns, "decoded"]
 
     def run(batches):
-        written = dict(enumerate(pieces.written))
-        for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).tolist()
-            ends = np.cumsum([0, *(n or 0 for n in pa.compute.list_value_length(lists).to_pylist())]).tolist()
-            parts = [written.get(i, b"") for i in flat]
-            texts = [b"".join(parts[a:b]) for a, b in zip(ends, ends[1:])]
-            texts = [t[t[:1] == b" ":].decode(errors="replace") if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+        written = np.array([*pieces.written, b""], object)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                lists = batch.column(batch.schema.get_field_index(ids))
+                flat = np.asarray(lists.flatten().fill_null(-1), np.int64)
+                parts = written[np.where((flat < 0) | (flat >= len(written)), -1, flat)].tolist()
+                ends = np.cumsum([0, *(n or 0 for n in pc.list_value_length(lists).to_pylist())]).tolist()
+                texts = [b"".join(parts[a:b]) for a, b in zip(ends, ends[1:])]
+                texts = [t[t[:1] == b" ":].decode(errors="replace") if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))

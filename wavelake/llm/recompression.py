@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,7 @@ class _Windows:
 def _listed(block: Block, column: str, row: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Whether each ``key`` stands in its row's list in ``column``."""
     lists = block.batch.column(block.batch.schema.get_field_index(column))
-    lengths = np.array([0 if n is None else n for n in pa.compute.list_value_length(lists).to_pylist()], np.int64)
+    lengths = np.array([0 if n is None else n for n in pc.list_value_length(lists).to_pylist()], np.int64)
     values = np.asarray(lists.flatten(), np.int64).view(np.uint64)
     owner = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
     tie = np.uint64(0x9E3779B97F4A7C15)
