@@ -354,7 +354,7 @@ def test_keyed_job_compacts_every_n_batches(spark, scratch):
     for i in range(3):
         job.process(spark.createDataFrame([("t", 0, i, TS + dt.timedelta(seconds=i), None, f"v{i}".encode(), key)],
                                           MESSAGES), i)
-    upto, _ = job._latest_snapshot()
+    upto, _ = job._folded()
     assert upto == 1
     assert [(r.key, bytes(r.payload)) for r in job.current().collect()] == [("k", b"v2")]
 

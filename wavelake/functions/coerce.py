@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Integer text as the JVM integer parsers take it: an optional sign and ASCII digits.
-STRICT_INTEGER = r"^[+-]?[0-9]+$"
+STRICT_INTEGER = r"\A[+-]?[0-9]+\z"
 # Integer text allowing spaces around it (lenient landed text).
-SPACED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+SPACED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 # Plain decimal notation, spaces around it allowed (lenient landed text).
-SPACED_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+SPACED_DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 # What the JVM floating-point parser accepts after trimming control characters and spaces:
 # NaN, Infinity, decimal and hexadecimal significands with exponents, and an optional
 # f/F/d/D suffix on numbers.

@@ -39,8 +39,9 @@ def utc_day(ts: Column) -> Column:
 
 
 def utc_hour_start_of_millis(epoch_ms: Column) -> Column:
-    """The start of the UTC hour containing an epoch-millisecond time."""
-    return F.timestamp_millis(F.floor(epoch_ms / F.lit(3_600_000)) * F.lit(3_600_000))
+    """The start of the UTC hour containing an epoch-millisecond time, NULL beyond what a timestamp holds."""
+    held = F.abs(epoch_ms.cast("decimal(20,0)")) < F.lit(LONG_MAX // 1000 - 3_600_000)
+    return F.when(held, F.timestamp_millis(F.floor(epoch_ms / F.lit(3_600_000)) * F.lit(3_600_000)))
 
 
 def reverse_time(ts: Column) -> Column:

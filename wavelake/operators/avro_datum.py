@@ -50,7 +50,10 @@ def parse_schema(text: str) -> tuple:
         raise AvroSchemaError(str(exc)) from exc
     if not isinstance(doc, dict) or doc.get("type") != "record" or not isinstance(doc.get("fields"), list):
         raise AvroSchemaError("not a record schema")
-    parsed = tuple((f["name"], _field_type(f["type"])) for f in doc["fields"])
+    try:
+        parsed = tuple((f["name"], _field_type(f["type"])) for f in doc["fields"])
+    except (KeyError, TypeError) as exc:
+        raise AvroSchemaError("a field lacks its name or type") from exc
     if len(_SCHEMAS) < 256:
         _SCHEMAS[text] = parsed
     return parsed
@@ -67,6 +70,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         if not b & 0x80:
             break
         shift += 7
+    if acc >> 64:
+        raise AvroDatumError("varint beyond 64 bits")
     return (acc >> 1) ^ -(acc & 1), pos
 
 
@@ -129,6 +134,13 @@ def _wire_type(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+def _as_text(value) -> str:
+    """A value in a text column: bytes as UTF-8, booleans in lower case."""
+    if isinstance(value, bytes):
+        return value.decode("utf-8", "replace")
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def conform(columns: list, types: dict, keys: tuple, record: dict, key_types: dict) -> tuple[dict, list]:
     """Map record fields to table columns; raises TypeError on a type mismatch."""
     values, unset = {}, []
@@ -150,7 +162,7 @@ def conform(columns: list, types: dict, keys: tuple, record: dict, key_types: di
             values[c] = None
             continue
         if isinstance(dtype, T.StringType):
-            values[c] = value if isinstance(value, str) else str(value)
+            values[c] = _as_text(value)
             continue
         kind = type(dtype)
         if base not in _ACCEPTS.get(kind, set()):

@@ -33,22 +33,31 @@ from wavelake.schemas import (
     CELLS_SPEC, KEYED_PAYLOAD_SPEC, MASTER_COLUMNS, MESSAGES, PAYLOAD_SPEC, POSITION,
     READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS, STREAM_MEASUREMENTS_SPEC,
 )
-from wavelake.session import work_dir
+from wavelake.session import table_path, work_dir
 from wavelake.streaming.sinks import BATCH as BATCH_COLUMN
 from wavelake.streaming.sinks import AppendOnceSink, BatchLog, KeyedStreamJob, split_errors
 from wavelake.streaming.topic import file_stream, run_available, topic_stream
 
 log = logging.getLogger(__name__)
 
-MESSAGES_GLOB = "messages.parquet"
 SOH_QUALIFIERS = ("detector_id", "galaxy_id", "astrophysicist_id", "measurement_time",
                   "amplitude_1", "amplitude_2", "amplitude_3")
 
 
 def message_source(spark: SparkSession, root: str, topic_names=None, max_files_per_trigger: int | None = None,
-                   glob: str | None = MESSAGES_GLOB) -> DataFrame:
-    """The message envelopes under ``root`` as a stream, restricted to ``topic_names``."""
-    return topic_stream(file_stream(spark, root, glob, max_files_per_trigger), topic_names)
+                   glob: str | None = None) -> DataFrame:
+    """The message table under ``root`` as a stream, restricted to ``topic_names``.
+
+    The table may be one file or a folder, plain or partitioned; a missing table is an
+    error.  With ``glob`` the files under ``root`` that match it are read instead.
+    """
+    path = root
+    if glob is None:
+        path = table_path(root, "messages")
+        files = spark.read.schema(MESSAGES).parquet(path).inputFiles()
+        if len(files) == 1 and files[0].endswith("/messages.parquet"):
+            path = f"{root.rstrip('/')}/{{messages}}.parquet"  # a stream reads folders or patterns, not a file
+    return topic_stream(file_stream(spark, path, glob, max_files_per_trigger), topic_names)
 
 
 # Decoders: a micro-batch of envelopes → (changes, rejected messages).
@@ -70,10 +79,10 @@ def soh_decoder(batch: DataFrame):
 
 
 def regex_decoder(batch: DataFrame):
-    """Readings changes, one per pattern match; unmatched and NULL bodies are rejected."""
-    changes = topics.reading_changes(batch).where(F.col(ERROR).isNull())
-    rejects = decode.unmatched_messages(batch, topics.READING_PATTERN)
-    return changes, rejects.select(*POSITION, F.col(ERROR).alias("reason"), "body")
+    """Readings changes, one per pattern match; messages without a match or with a bad key are rejected."""
+    changes, bad = split_errors(topics.reading_changes(batch))
+    unmatched = decode.unmatched_messages(batch, topics.READING_PATTERN)
+    return changes, unmatched.select(*POSITION, F.col(ERROR).alias("reason"), "body").unionByName(bad.dropDuplicates(POSITION))
 
 
 def avro_decoder(registry: DataFrame):

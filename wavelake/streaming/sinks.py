@@ -95,11 +95,10 @@ class KeyedStreamJob:
     ``operation`` is 'insert' (first write of a key wins, existing rows kept), 'upsert'
     (last write of each set column wins), or 'put' for cell tables (newest version per
     cell).  ``on_error`` 'quarantine' keeps bad messages in the rejects log; 'fail' fails
-    the batch, which then writes nothing.  ``compact_every`` snapshots the table after
-    every that many batches, bounding the work of a read.  ``base_unique`` says the base
+    the batch, which then writes nothing.  ``compact_every`` folds the change log into
+    few files after every that many batches.  ``base_unique`` says the base
     holds one row per key, so reads merge only the keys the changes touch; a base with
-    several rows per key (such as a cell table with old versions) is merged whole until
-    the first snapshot.  With ``ignore_duplicates=False`` an insert batch that repeats a key
+    several rows per key (such as a cell table with old versions) is merged whole.  With ``ignore_duplicates=False`` an insert batch that repeats a key
     (within itself, against the base or earlier batches) fails before writing.
     """
 
@@ -198,21 +197,21 @@ class KeyedStreamJob:
     def logged_changes(self) -> DataFrame | None:
         return self.changes.read(self.spark)
 
-    def _latest_snapshot(self) -> tuple[int | None, DataFrame | None]:
+    def _folded(self) -> tuple[int | None, DataFrame | None]:
+        """The last batch folded by :meth:`compact`, and the changes of all batches up to it."""
         try:
-            snaps = self.spark.read.parquet(self.snapshots)
+            folds = self.spark.read.parquet(self.snapshots)
         except AnalysisException:
             return None, None
-        upto = snaps.agg(F.max("upto")).first()[0]
-        return upto, snaps.where(F.col("upto") == upto).drop("upto")
+        upto = folds.agg(F.max("upto")).first()[0]
+        return upto, folds.where(F.col("upto") == upto).drop("upto")
 
     def current(self) -> DataFrame:
-        """The keyed table: the latest snapshot (else the base) merged with later changes."""
-        upto, snapshot = self._latest_snapshot()
-        base = snapshot if snapshot is not None else self.base
-        changes = self.logged_changes()
+        """The keyed table: the base merged with all changes, in message order."""
+        upto, folded = self._folded()
+        changes, base = self.logged_changes(), self.base
         if changes is not None and upto is not None:
-            changes = changes.where(F.col(BATCH) > upto)
+            changes = folded.unionByName(changes.where(F.col(BATCH) > upto).drop(BATCH), allowMissingColumns=True)
         if changes is None:
             if base is not None:
                 return base.select(*self.spec.columns)
@@ -228,8 +227,8 @@ class KeyedStreamJob:
                 return keyed.upsert_partial(cur, ch, self.spec)
         if base is not None:
             base = base.select(*self.spec.columns)
-        if base is not None and snapshot is None and not self.base_unique:
-            return merge(base, changes)
+            if not self.base_unique:
+                return merge(base, changes)
         return keyed.merge_touched(base, changes, list(self.spec.keys), merge)
 
     def offset_ranges(self) -> DataFrame | None:
@@ -260,20 +259,20 @@ class KeyedStreamJob:
         return rows.drop(BATCH).dropDuplicates(POSITION)
 
     def compact(self) -> int | None:
-        """Snapshot the current table as of the last logged batch; returns that batch id.
+        """Fold the changes of all batches so far into few files; returns the last batch's id.
 
-        Later reads start from the snapshot and merge only the batches after it, which
-        bounds the work of a read however long the stream has run.  A snapshot that
-        already exists for that batch is left as it is.
+        Changes keep their place in message order, so a later batch with older messages
+        merges as it would have without the fold.  A fold that already exists for that batch
+        is left as it is.
         """
         changes = self.logged_changes()
         if changes is None:
             return None
         upto = changes.agg(F.max(BATCH)).first()[0]
-        latest, _ = self._latest_snapshot()
+        latest, _ = self._folded()
         if latest is not None and latest >= upto:
             return latest
-        (self.current().withColumn("upto", F.lit(upto).cast("long"))
+        (changes.where(F.col(BATCH) <= upto).drop(BATCH).withColumn("upto", F.lit(upto).cast("long")).hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("upto").parquet(self.snapshots))
         return upto
