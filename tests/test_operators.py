@@ -63,7 +63,7 @@ def test_coercion_follows_jvm_parsers(spark):
     dbl = [r.d for r in got]
     assert dbl[0] == 1.0 and dbl[2] == 1.5 and dbl[3] is None and dbl[4] != dbl[4]
     assert dbl[5] == float("inf") and dbl[6] == 8.0 and dbl[7] == float("inf") and dbl[8] is None
-    bools = spark.createDataFrame([("TRUE",), ("yes",), ("taco",), ("",)], "s string")
+    bools = spark.createDataFrame([("TRUE",), ("yes",), ("open",), ("",)], "s string")
     assert [r.b for r in bools.select(parse_text(F.col("s"), T.BooleanType()).alias("b")).collect()] == [True, False, False, False]
     narrow = spark.createDataFrame([("128",), ("127",), ("1.0",)], "s string")
     got = narrow.select(parse_text(F.col("s"), T.ByteType()).alias("b"), parse_text(F.col("s"), T.IntegerType()).alias("i")).collect()
