@@ -82,3 +82,20 @@ def test_vector_search_recall_ties_and_odd_vectors(spark):
     assert [i for i, _ in got[49]] == sorted(i for i, _ in got[49])
     assert collision_search.nearest(table.limit(3), table.limit(3)).count() == 6
     assert collision_search.nearest(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("longer", [1, 10])
+def test_vector_search_keeps_neighbours_in_small_tables_and_beside_a_long_vector(spark, longer):
+    matrix = np.random.default_rng(6).standard_normal((2000, 64))
+    matrix /= np.sqrt((matrix ** 2).sum(1, keepdims=True))
+    matrix[7] *= longer
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in collision_search.nearest(table, table.where("vec_id % 40 = 0")).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query, found in got.items():
+        score = matrix @ matrix[query]
+        score[query] = -np.inf
+        hits += len(found & set(np.argsort(-score)[:20].tolist()))
+    assert len(got) == 50 and hits / 1000 > 0.95

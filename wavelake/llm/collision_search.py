@@ -1,11 +1,13 @@
 """Nearest neighbours by inner product, found by counting hash collisions.
 
-Vectors get one more component that makes all lengths of a block equal, so that the largest
-inner product with a query is also the smallest distance.  A block of vectors keeps, for
-each of some random directions, its projections in sorted order.  A query opens
-a window around its own projection in each of them and widens all windows step by step;
-a vector collides in each window that reaches it.  Once enough vectors collide in most
-windows, their inner products with the query are computed.
+Vectors of similar length form a group.  They get one more component that makes all lengths
+of the group equal, so that the largest inner product with a query is also the smallest
+distance.  A group keeps, for each of some random directions, its projections in sorted
+order.  A query opens a window around its own projection in each of them, and a vector
+collides in each window that reaches it.  The inner products of the vectors that collide most
+are computed first.  The k-th best of them tells how far the windows must reach to hold any
+better vector, and all that then collide in most windows are compared.  Groups too short to
+hold a better vector are passed over.
 
 Spark deals vectors and queries into blocks of bounded size, searches each pair of blocks
 in a task and keeps the best of each query over all blocks.
@@ -20,59 +22,92 @@ from pyspark.sql import functions as F
 
 #: Directions to project on, at least; they come in full sets at right angles to each other.
 PROJECTIONS = 64
-#: Share of the windows that a vector must be in, and share of a block's vectors to verify.
+#: Share of the windows that a vector must be in, and share of a group's vectors to compare first.
 THRESHOLD, VERIFIED = 0.92, 0.04
-#: First half-width of the windows, in mean sizes of a projection, and the factor by which they widen.
-WIDTH, GROWTH = 1.9, 1.12
+#: First half-width of the windows, in mean sizes of a projection.
+WIDTH = 1.9
+#: Half-width, in mean sizes of a difference's projection, at which near vectors are in ``THRESHOLD`` of the windows almost surely.
+REACH = 2.3
+#: Least length in a group, as a share of the largest, and size up to which all vectors of a group are compared.
+SIMILAR, SMALL = 0.8, 256
 VECTORS, QUERIES = 16_384, 4_096
 
 
 class CollisionIndex:
-    """Sorted projections of a block of vectors."""
+    """Sorted projections of a group of vectors."""
 
-    def __init__(self, vectors: np.ndarray, projections: int = PROJECTIONS, seed: int = 7):
-        self.vectors = vectors
-        length = np.sqrt((vectors ** 2).sum(1))
-        self.scale = length.max(initial=0) or 1.0
-        rest = np.sqrt(np.maximum(self.scale ** 2 - length ** 2, 0))
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, length: np.ndarray, projections: int = PROJECTIONS, seed: int = 7):
+        self.vectors, self.ids, self.scale = vectors, ids, length.max()
+        if len(ids) <= SMALL:
+            return
+        rest = np.sqrt(np.maximum(1 - (length / self.scale) ** 2, 0))
         size, rng = vectors.shape[1] + 1, np.random.default_rng(seed)
         bases = [np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(-(-projections // size))]
         self.directions = np.concatenate(bases, axis=1)
-        spots = np.c_[vectors, rest] @ self.directions / self.scale
+        spots = np.c_[vectors / self.scale, rest] @ self.directions
         self.order = np.argsort(spots, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(spots.T, self.order, 1)
 
-    def windows(self, queries: np.ndarray, half: float) -> np.ndarray:
-        """First and end place of each query's window in each direction: queries x directions x 2."""
-        centres = (queries / np.sqrt((queries ** 2).sum(1, keepdims=True)) @ self.directions[:-1]).T
-        return np.stack([np.stack([s.searchsorted(c - half), s.searchsorted(c + half, "right")], 1) for s, c in zip(self.sorted, centres)], 1)
-
-    def candidates(self, query: np.ndarray, window: np.ndarray, half: float, least: int) -> np.ndarray:
-        """At least ``least`` vectors (or all) that collide with the query in enough windows."""
-        m, n = self.order.shape
-        beyond = [x for order, (a, b) in zip(self.order, window.tolist()) for x in (order[:a], order[b:])]
-        hits = m - np.bincount(np.concatenate(beyond), minlength=n)  # all windows but those that do not reach a vector
-        while np.count_nonzero(found := hits >= THRESHOLD * m) < min(least, n):
-            half *= GROWTH
-            wider = self.windows(query[None], half)[0]
-            for order, (a, b), (c, d) in zip(self.order, window.tolist(), wider.tolist()):
-                hits[order[c:a]] += 1
-                hits[order[b:d]] += 1
-            window = wider
-        return np.flatnonzero(found)
-
-    def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int):
-        """For each query the ids and inner products of its best ``k`` candidates, ties to the smaller id."""
-        half, least = WIDTH / np.sqrt(len(self.directions)), k + 1 + int(VERIFIED * len(ids))
-        for query, me, window in zip(queries, own, self.windows(queries, half)):
-            found = self.candidates(query, window, half, least)
-            found = found[ids[found] != me]
-            score = self.vectors[found] @ query
+    def collisions(self, centres: np.ndarray, half: float) -> np.ndarray:
+        """In how many of the windows around ``centres`` each vector is."""
+        beyond = []
+        for spots, order, centre in zip(self.sorted, self.order, centres):
+            a, b = spots.searchsorted((centre - half, centre + half))
+            beyond += order[:a], order[b:]
+        return len(self.order) - np.bincount(np.concatenate(beyond), minlength=len(self.ids))
+
+    def scores(self, query: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Inner products of the vectors at ``found``; many are faster computed in place than picked out."""
+        return self.vectors[found] @ query if 8 * len(found) < len(self.ids) else (self.vectors @ query)[found]
+
+    def candidates(self, query: np.ndarray, me: int, k: int, worst: float) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors that can be among the best ``k`` and better than ``worst``, and their inner products."""
+        n = len(self.ids)
+        found = np.arange(n)
+        if n > max(SMALL, k + 1):
+            length, size = np.sqrt((query ** 2).sum()), len(self.directions)
+            centres = query / length @ self.directions[:-1]
+            if worst == -np.inf:
+                least = min(k + 1 + int(VERIFIED * n), n)
+                first = np.argpartition(-self.collisions(centres, WIDTH / np.sqrt(size)), least - 1)[:least]
+                score = self.scores(query, first[self.ids[first] != me])
+                worst = np.partition(score, -k)[-k] if len(score) >= k else worst
+            half = REACH * np.sqrt(max(2 - 2 * worst / length / self.scale, 0) / size) + 1e-7
+            found = np.flatnonzero(self.collisions(centres, half) >= THRESHOLD * len(self.order))
+        found = found[self.ids[found] != me]
+        return found, self.scores(query, found)
+
+
+def groups(vectors: np.ndarray, ids: np.ndarray) -> list[CollisionIndex]:
+    """Vectors grouped by length, the longest first."""
+    length = np.sqrt((vectors ** 2).sum(1))
+    order = np.argsort(-length, kind="stable")
+    falling, out, at = -length[order], [], 0
+    while at < len(order):
+        end = falling.searchsorted(falling[at] * SIMILAR, "right")
+        own = order[at:end]
+        out.append(CollisionIndex(vectors[own], ids[own], length[own]))
+        at = end
+    return out
+
+
+def search(index: list[CollisionIndex], queries: np.ndarray, own: np.ndarray, k: int):
+    """For each query the ids and inner products of its best ``k`` vectors, ties to the smaller id."""
+    for query, me in zip(queries, own):
+        length, worst = np.sqrt((query ** 2).sum()), -np.inf
+        ids, best = np.zeros(0, np.int64), np.zeros(0)
+        for group in index:
+            slack = 1e-9 * length * group.scale
+            if group.scale * length < worst - slack:
+                break
+            found, score = group.candidates(query, me, k, worst)
             if len(found) > k:  # near ties stay, then all are computed alike
-                found = found[score >= np.partition(score, -k)[-k] - 1e-9 * np.abs(score).max()]
-            score = (self.vectors[found] * query).sum(1)
-            best = np.lexsort((ids[found], -score))[:k]
-            yield ids[found][best], score[best]
+                found = found[score >= np.partition(score, -k)[-k] - slack]
+            ids, best = np.r_[ids, group.ids[found]], np.r_[best, (group.vectors[found] * query).sum(1)]
+            first = np.lexsort((ids, -best))[:k]
+            ids, best = ids[first], best[first]
+            worst = best[-1] if len(best) == k else -np.inf
+        yield ids, best
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -93,17 +128,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     base = base.withColumn("b", part(base_parts)).withColumn("q", every(query_parts))
     asked = asked.withColumn("q", part(query_parts)).withColumn("b", every(base_parts))
 
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(left) and len(right):
             ids, wanted = np.asarray(left["id"]), np.asarray(right["id"])
             matrix = lambda t: np.asarray(t["v"].combine_chunks().flatten()).reshape(len(t), -1)
-            index = CollisionIndex(matrix(left))
-            for own, (found, score) in zip(wanted, index.search(matrix(right), wanted, ids, k)):
+            for own, (found, score) in zip(wanted, search(groups(matrix(left), ids), matrix(right), wanted, k)):
                 out.append((np.full(len(found), own), found, score))
         return pa.table([np.concatenate(x) for x in zip(*out)], ["query_id", "id", "score"])
 
     keys = ("b", "q", "width")
-    found = base.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score double")
+    found = base.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
