@@ -126,6 +126,16 @@ def test_licenses_match_a_word_scan(spark):
     assert got[7]["labels"] == "mit-notice" and 0.7 <= got[7]["score"] < 1 and got[1]["labels"] == "apache,mit"
 
 
+def test_license_notices_need_their_words_in_order(spark):
+    notice = "permission is hereby granted free of charge to any person obtaining a copy"
+    apart = notice.split()
+    rows = [(1, "free of charge " * 5), (2, "free of charge " * 400), (3, "to any person obtaining a copy free of charge permission is hereby granted"),
+            (4, "free of charge " * 30 + notice), (5, "x " * 70 + " ".join([*apart[:4], "to", "you", *apart[4:9], "here", *apart[9:]])),
+            (6, "permission is hereby granted free of charge"), (6, "x x x x x x charge to any person obtaining a copy")]
+    got = {r["doc_id"]: (r["labels"], round(r["score"], 2)) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("", 0), 2: ("", 0), 3: ("", 0), 4: ("mit-notice", 1), 5: ("mit-notice", 0.83), 6: ("", 0)}
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark, texts):
     items = [(i, t) for i, t in texts if t and 12 < len(t.split()) < 60 and i is not None and i < 60] + [(900, None), (901, ""), (902, "Tiny item")]
     assert len(items) > 8
