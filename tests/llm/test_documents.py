@@ -151,6 +151,14 @@ def test_leaks_are_found_whole_and_nearly_whole(spark, texts):
     assert 0.8 <= found[100][changed[0]][0] < 1 and found[101] == {902: (1.0, 1, 2)} and not {102, 103, 104} & found.keys()
 
 
+def test_documents_shorter_than_an_item_are_compared(spark):
+    words = [f"w{i}" for i in range(59)]
+    docs = [(1, " ".join(words[:-1])), (2, " ".join(words[3:-3])), (3, " ".join(words[:40])), (4, "w0 w1 w2"), (5, " ".join(words))]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    got = decontamination.find_leaks(table, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: (r["similarity"], r["first_word"], r["n_words"]) for r in got} == {1: (54 / 55, 0, 58), 2: (49 / 55, 0, 53), 5: (1, 0, 59)}
+
+
 def test_shards_differ_by_one_row_and_move_few(spark):
     rows = spark.range(5003).withColumnRenamed("id", "doc_id").withColumn("slot", F.lit("x")).union(spark.createDataFrame([(None, "a"), (None, "a"), (7, "a")], "doc_id long, slot string"))
     got = hash_ring.write_shards(rows, 16).collect()

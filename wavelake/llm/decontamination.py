@@ -1,6 +1,6 @@
 """Benchmark items that stand in training documents, in near-verbatim form.
 
-Documents are read in windows as long as each item.  A window is compared by its SimHash
+Documents are read in windows as long as each item; a shorter document is one window.  A window is compared by its SimHash
 fingerprint over weighted word shingles: fingerprints are cut into blocks, and two that
 differ in at most ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS`` bits in some
 block, so looking up every block value that near finds them all.  The shingles of those
@@ -64,9 +64,8 @@ class ItemIndex:
         # by shingle length: the items' shingles in order, and the length in words of an item with each
         self.known = {k: tuple(np.unique(np.concatenate(v), axis=0).T.copy()) for k, v in known.items()}
 
-    def matches(self, shingles: np.ndarray, start: np.ndarray, n: int, k: int):
-        """``(window start, item, similarity)`` of the windows of ``n`` words that come near an item."""
-        count = n - k + 1
+    def matches(self, shingles: np.ndarray, start: np.ndarray, count: int, n: int):
+        """``(window start, item, similarity)`` of the windows of ``count`` shingles that come near an item of ``n`` words."""
         for at, mark in zip(start.tolist(), _fingerprints(shingles, start, count)):
             near = {i for j, value in enumerate(mark.tolist()) for flip in _NEAR for i in self.buckets.get((n, j, value ^ flip), ())}
             if not near:
@@ -76,8 +75,9 @@ class ItemIndex:
                 if int(np.bitwise_count(mark ^ self.marks[i]).sum()) <= RADIUS:
                     item, own = self.counts[i]
                     both = (window & own).total()
-                    if both >= self.similarity * (2 * count - both):
-                        yield at, item, both / (2 * count - both)
+                    either = count + own.total() - both
+                    if both >= self.similarity * either:
+                        yield at, item, both / either
 
 
 def item_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -107,16 +107,17 @@ def _found(block: Block, index: ItemIndex, tables: dict[int, np.ndarray]):
             count = n - k + 1
             need = math.ceil(index.similarity * count - 1e-9)
             here, until = first[at], first[at + 1] - k + 1
-            if b - a < need or until - here < count:
+            if b - a < need or until <= here:
                 continue
+            count = min(count, until - here)
             hit = np.zeros(until - here + 1, np.int32)
             inside = spots[a:b][spots[a:b] < until]
             hit[inside - here + 1] = 1
             hit = np.cumsum(hit)
             enough = np.flatnonzero(hit[count:] - hit[:-count] >= need)
             if len(enough):
-                for start, item, score in index.matches(shingles[here:until], enough, n, k):
-                    best[at, item] = max(best.get((at, item), (0,)), (score, -start, n))
+                for start, item, score in index.matches(shingles[here:until], enough, count, n):
+                    best[at, item] = max(best.get((at, item), (0,)), (score, -start, count + k - 1))
         for (at, item), (score, start, n) in best.items():
             yield at, item, score, -start, n
 
@@ -126,7 +127,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity:
     """``(id, item_id, similarity, first_word, n_words)`` of each item's best window in each document.
 
     Similarity is the multiset Jaccard similarity of word shingles; texts shorter than a
-    shingle count as one.  A document shorter than the item holds no window of it.  Null or
+    shingle count as one.  A document shorter than the item is compared as a whole.  Null or
     empty texts match nothing.  The items are read in parts of at most ``ITEM_BYTES``, each
     sent to all tasks, so any number of them works.
     """
