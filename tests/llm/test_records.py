@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -59,6 +60,17 @@ def test_dialogue_from_every_speaker(spark):
     assert sum(r["conv_id"] is None for r in got) == 2
 
 
+def test_turns_that_share_numbers_are_cut_into_pieces(spark):
+    # made-up turns
+    rows = [(1, i % 8, "ann" if i % 2 else "bob", f"t{i:04}") for i in range(1000)] + [(1, None, "ann", f"n{i:04}") for i in range(300)] + [(2, 0, "eve", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = perspectives.rotate(table, part=100).where("speaker = 'ann' or conv_id = 2").collect()
+    by = {(r["conv_id"], r["part"], r["piece"]): r for r in got}
+    assert {k: r["n_turns"] for k, r in by.items()} == {**{(1, 0, i): 100 for i in range(10)}, **{(1, None, i): 100 for i in range(3)}, (2, 0, 0): 1}
+    shown = re.findall(r"t\d{4}", "".join(by[1, 0, i]["rendered"] for i in range(10)))
+    assert shown == [t for _, _, _, t in sorted(rows[:1000])]
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(5)
     matrix = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
