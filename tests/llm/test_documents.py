@@ -187,6 +187,17 @@ def test_grades_on_held_out_texts(spark):
     assert np.mean([sum(p > 0.5 for p in r["tail"]) == r["grade"] for r in held]) > 0.9
 
 
+def test_long_and_repeated_texts_leave_room_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(ordinal_quality, "SAMPLE_CHARS", 20_000)
+    monkeypatch.setattr(ordinal_quality, "LONG", 1_000)
+    seen = []
+    monkeypatch.setattr(ordinal_quality, "fit", lambda rows, grade: seen.append((len(rows), set(grade.tolist()))))
+    rows = [(0, "long " * 5_000), (1, "long " * 3_900)] + [(i, f"text {i}") for i in range(2, 100)] + [(5, "text 5")] * 3_000
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordinal_quality.train(docs, docs.select("doc_id", (F.col("doc_id") % 3).alias("grade")))
+    assert seen == [(98, {0, 1, 2})]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert recompression.remove_repeats(none).count() == covering_simhash.near_duplicates(none).count() == license_scan.scan_licenses(none).count() == 0

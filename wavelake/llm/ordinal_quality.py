@@ -20,8 +20,9 @@ from wavelake.llm.blocks import LOWER, SPACES, SYMBOLS, Block, blocks, range_has
 BITS = 22
 STEM = 4
 STEM_BASE = 0xC2B2AE3D27D4EB4F
+#: Documents to fit on and their bytes in all, at most; texts beyond ``LONG`` bytes are taken only if room is left.
 SAMPLE = 6_000
-SAMPLE_CHARS = 20_000_000
+SAMPLE_CHARS, LONG = 20_000_000, 400_000
 
 
 @dataclass
@@ -101,26 +102,28 @@ def fit(rows: list[np.ndarray], grade: np.ndarray, steps: int = 150, rate: float
 def train(docs: DataFrame, graded: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id", text: str = "text") -> GradeModel:
     """Fit on at most ``sample`` graded documents, those whose ids have the smallest hashes.
 
-    ``graded`` has the id and ``grade``.  Whole texts are used; of the sample, documents
-    beyond ``SAMPLE_CHARS`` characters in all are left out, which bounds what the driver holds.
+    ``graded`` has the id and ``grade``.  Whole texts are used, of rows that share an id one
+    of the longest.  ``SAMPLE_CHARS`` bounds the bytes of all texts before any are gathered;
+    it is filled in the order of the hashes, with texts beyond ``LONG`` bytes last.
     """
-    chosen = graded.where(F.col("grade").isNotNull() & F.col(id_column).isNotNull()).groupBy(id_column).agg(F.min("grade").cast("long").alias("grade"))
-    chosen = chosen.orderBy(F.xxhash64(id_column), id_column).limit(sample)
-    rated = docs.select(id_column, text).join(F.broadcast(chosen), id_column)
+    key, size = F.col(id_column).cast("long").alias("id"), F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long")
+    rated = graded.where("grade is not null").select(key, "grade").where("id is not null").groupBy("id").agg(F.min("grade").cast("long").alias("grade"))
+    sizes = docs.select(key, size.alias("size")).where(F.col("size") <= SAMPLE_CHARS).groupBy("id").agg(F.max("size").alias("size"))
+    found = sizes.join(rated, "id").orderBy(F.col("size") > LONG, F.xxhash64("id"), "id").limit(sample).collect()
+    fits = np.cumsum([r["size"] for r in found]) <= SAMPLE_CHARS
+    chosen = docs.sparkSession.createDataFrame([tuple(r) for r, ok in zip(found, fits) if ok], "id long, size long, grade long")
+    texts = docs.select(key, F.col(text).alias("text"), size.alias("size")).join(F.broadcast(chosen), ["id", "size"]).groupBy("id", "grade").agg(F.min("text").alias("text"))
 
     def count(batches):
-        for block in blocks(batches, text):
+        for block in blocks(batches, "text"):
             row, token = tokens(block)
             ends = np.searchsorted(row, np.arange(len(block.offsets)))
-            grade = block.batch.column(block.batch.schema.get_field_index("grade"))
-            ids = block.batch.column(block.batch.schema.get_field_index(id_column)).cast(pa.int64())
+            ids, grade = (block.batch.column(block.batch.schema.get_field_index(name)) for name in ("id", "grade"))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token, pa.int32()))
-            yield pa.RecordBatch.from_arrays([ids, grade, pa.array(np.diff(block.offsets)), lists], ["id", "grade", "size", "tokens"])
+            yield pa.RecordBatch.from_arrays([ids, grade, lists], ["id", "grade", "tokens"])
 
-    got = rated.mapInArrow(count, "id long, grade long, size long, tokens array<int>").toArrow().sort_by("id")
-    fits = np.cumsum(np.asarray(got["size"])) <= SAMPLE_CHARS
-    rows = [np.asarray(x.values, np.int64) for x, ok in zip(got["tokens"], fits) if ok]
-    return fit(rows, np.asarray(got["grade"], np.int64)[fits])
+    got = texts.mapInArrow(count, "id long, grade long, tokens array<int>").toArrow().sort_by("id")
+    return fit([np.asarray(x.values, np.int64) for x in got["tokens"]], np.asarray(got["grade"], np.int64))
 
 
 def rate(docs: DataFrame, model: GradeModel, text: str = "text") -> DataFrame:
