@@ -7,21 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.llm import (collision_search, covering_simhash, decontamination, hash_ring, license_scan, ordinal_quality,
-                          perspectives, pieces, recompression, warc)
+from wavelake.llm import (collision_search, collocations, covering_simhash, decontamination, hash_ring, license_scan, ordinal_quality,
+                          perspectives, pieces, recompression, token_counts, vector_codes, warc)
 from wavelake.session import table_path
 
 #: Least probability of the best grade for a document to be kept.
 GOOD = 0.1
+#: Tokens that fit into a model's context.
+CONTEXT = 4096
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _model_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def vocabulary(model_file: str | None = None) -> pieces.Pieces:
     """The byte-pair vocabulary at ``model_file``, by default the one in the folder ``TOKENIZER_DIR``."""
-    return pieces.Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.Pieces(model_file or _model_file())
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +96,22 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def document_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, _model_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with what the compression loses for it and for its label."""
+    coded, books = vector_codes.compress(_table(spark, root, "embeddings"))
+    code = F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return vector_codes.with_label_error(coded).select("vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.checksum(books)).alias("codebooks_sha256"))
