@@ -10,7 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wavelake.llm import covering_simhash, decontamination, hash_ring, license_scan, ordinal_quality, recompression
+from wavelake.llm import blocks, covering_simhash, decontamination, hash_ring, license_scan, ordinal_quality, recompression
+from wavelake.llm.blocks import range_hashes
 from wavelake.llm.components import components
 
 
@@ -46,6 +47,26 @@ def test_repeats_match_a_scan_of_all_windows(docs, texts):
     assert removed > 1000 and got[None]["n_removed"] == 0
 
 
+def test_long_words_that_look_alike_are_told_apart(spark):
+    # made-up words: a sequence of a and b, and the same with both swapped, defeat polynomial hashes
+    word = "".join("ab"[i.bit_count() & 1] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    shared = " ".join(f"w{i}" for i in range(49))
+    docs = spark.createDataFrame([(1, f"{shared} {word}"), (2, f"{shared} {other}"), (3, f"{shared} {word}")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in recompression.remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 50}
+
+
+def test_ranges_hash_alike_in_every_split(monkeypatch):
+    rng = np.random.default_rng(6)
+    values, start = rng.integers(0, 256, 4000), np.sort(rng.integers(0, 3900, 500))
+    end = start + rng.integers(0, 100, 500)
+    whole = range_hashes(values, start, end)
+    monkeypatch.setattr(blocks, "RANGES", 7)
+    assert (range_hashes(values, start, end) == whole).all() and len(range_hashes(values, start[:0], end[:0])) == 0
+    names = {tuple(values[a:b]): h for a, b, h in zip(start, end, whole.tolist())}
+    assert len(set(names.values())) == len(names)
+
+
 def test_equal_windows_have_equal_anchors():
     rng = np.random.default_rng(0)
     for _ in range(40):

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from wavelake.session import work_dir
 
 BLOCK_BYTES = 2 << 20
+#: Ranges that are hashed at once.
+RANGES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 #: Bytes that separate words in the white-space sense: space, tab to carriage return.
@@ -77,21 +79,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(4)
-def _powers(bits: int, base: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for factor in (base, pow(base, -1, 1 << 64)):
-        x = np.full(1 << bits, factor, np.uint64)
-        x[0] = 1
-        out.append(np.cumprod(x, dtype=np.uint64))
-    return out[0], out[1]
-
-
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = _BASE) -> np.ndarray:
-    """64-bit hash of each range ``values[start:end]``; equal ranges hash alike wherever they stand."""
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(16, int(len(values)).bit_length()), base)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[:len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start])
+    """64-bit hash of each range ``values[start:end]``; equal ranges hash alike wherever they stand.
+
+    Ranges are hashed some at a time and nothing is kept, so memory follows the longest range.
+    Different ranges of about a thousand values or more can be built to hash alike.
+    """
+    out = np.zeros(len(start), np.uint64)
+    inverse = np.uint64(pow(base, -1, 1 << 64))
+    for at in range(0, len(start), RANGES):
+        a, b = start[at:at + RANGES], end[at:at + RANGES]
+        low, high = int(a.min()), int(b.max())
+        power = np.full((2, high - low + 1), base, np.uint64)
+        power[1] = inverse
+        power[:, 0] = 1
+        np.cumprod(power, axis=1, out=power)
+        total = np.zeros(high - low + 1, np.uint64)
+        np.cumsum((values[low:high].astype(np.uint64) + np.uint64(1)) * power[0, :-1], out=total[1:])
+        out[at:at + RANGES] = mix((total[b - low] - total[a - low]) * power[1][a - low])
+    return out
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """XXH64 of each word ``data[start:end]`` of a text, the words being in order and apart."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[start] += 1
+    inside[end] -= 1
+    ends = np.r_[0, np.cumsum(end - start)]
+    plain = data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(plain)]).dictionary_encode()
+    names = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
+    return names[np.asarray(words.indices)]

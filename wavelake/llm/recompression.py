@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavelake.llm.blocks import Block, blocks, mix, range_hashes
+from wavelake.llm.blocks import Block, blocks, mix, range_hashes, word_hashes
 
 ROUNDS = 9
 LONGEST = 24
@@ -78,7 +78,7 @@ class _Windows:
 
     def __init__(self, block: Block, window: int):
         self.begin, self.end, self.first = block.words()
-        self.names = range_hashes(block.data, self.begin, self.end)
+        self.names = word_hashes(block.data, self.begin, self.end)
         self.window = window
         room = np.maximum(np.diff(self.first) - window + 1, 0)
         self.row = np.repeat(np.arange(len(room)), room)
