@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wavelake.functions.keys import md5_sample_predicate
 from wavelake.functions.predicates import HIGH, LOW, wave_predicate
-from wavelake.operators import keyed, sketches, waves
+from wavelake.operators import coincidence, keyed, sketches, waves
 from wavelake.operators.cells import measurement_cells as to_cells
 from wavelake.plans.tables import load, star
 from wavelake.schemas import MEASUREMENT_COLUMNS
@@ -202,3 +202,24 @@ def boundary_measurements(spark: SparkSession, root: str) -> DataFrame:
     inclusive = ((F.col("amplitude_1") >= F.lit(Decimal(HIGH))) & (F.col("amplitude_2") <= F.lit(Decimal(LOW)))
                  & (F.col("amplitude_3") >= F.lit(Decimal(HIGH))))
     return load(spark, root, "measurements").where(inclusive & ~wave_predicate())
+
+
+def coincident_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Every wave with the nearest one that another detector saw in the same galaxy.
+
+    A real signal reaches several detectors at about the same time; noise reaches one.
+    """
+    found = waves.wave_filter(load(spark, root, "measurements")).select("measurement_id", "galaxy_id", "detector_id", "measurement_time")
+    return coincidence.nearest_other_detector(found.distinct())
+
+
+COINCIDENT_WAVES_SQL = """
+WITH w AS (SELECT DISTINCT measurement_id, galaxy_id, detector_id, measurement_time FROM measurements
+           WHERE amplitude_1 > 0.995 AND amplitude_2 < 0.005 AND amplitude_3 > 0.995
+             AND galaxy_id IS NOT NULL AND detector_id IS NOT NULL AND measurement_time IS NOT NULL),
+     p AS (SELECT w.*, o.detector_id AS other, abs(w.measurement_time::HUGEINT - o.measurement_time::HUGEINT) AS gap
+           FROM w LEFT JOIN w o ON w.galaxy_id = o.galaxy_id AND w.detector_id <> o.detector_id)
+SELECT DISTINCT measurement_id, galaxy_id, detector_id, measurement_time, gap::DECIMAL(20, 0) AS gap_ms, other AS nearest_detector_id
+FROM (SELECT *, row_number() OVER (PARTITION BY measurement_id, galaxy_id, detector_id, measurement_time ORDER BY gap, other) AS n FROM p)
+WHERE n = 1
+"""
