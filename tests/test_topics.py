@@ -8,12 +8,13 @@ from tests import brute as ref
 from tests.oracle import assert_same, norm
 from wavelake.plans import cells as c
 from wavelake.plans import topics as t
+from wavelake.schemas import MESSAGES
 
 EXACT = [
     (t.duplicate_delivery_report, t.DUPLICATE_DELIVERY_REPORT_SQL),
     (t.offset_range_report, t.OFFSET_RANGE_REPORT_SQL),
     (t.sink_batch_metrics, t.SINK_BATCH_METRICS_SQL),
-    (t.strict_payload_conflicts, t.STRICT_PAYLOAD_INSERT_SQL),
+    (t.strict_payload_insert, t.STRICT_PAYLOAD_INSERT_SQL),
     (t.avro_schema_usage, t.AVRO_SCHEMA_USAGE_SQL),
     (c.cell_expiry, c.CELL_EXPIRY_SQL),
     (c.visible_cells, c.VISIBLE_CELLS_SQL),
@@ -146,5 +147,17 @@ def test_strict_payload_insert_writes_nothing_on_conflict(spark, sf01, scratch):
 
     target = os.path.join(scratch, "strict-payloads")
     with pytest.raises(DuplicateKeyError):
-        t.strict_payload_insert(spark, sf01, target)
+        t.insert_payloads(spark, sf01, target)
+    assert t.strict_payload_insert(spark, sf01, target).count() > 0
     assert not os.path.exists(target)
+
+
+def test_strict_payload_insert_writes_distinct_payloads(spark, scratch):
+    import os
+
+    # Made-up payloads without a repeated key.
+    root = os.path.join(scratch, "distinct-payloads")
+    rows = [("payloads.raw", 0, i, None, None, None if i == 3 else bytearray([i]), None) for i in range(5)]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{root}/messages.parquet")
+    assert t.strict_payload_insert(spark, root, f"{root}/out").count() == 0
+    assert sorted(bytes(r.payload) for r in spark.read.parquet(f"{root}/out").collect()) == [b"\0", b"\1", b"\2", b"\4"]

@@ -38,10 +38,18 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def _held(epoch_ms: Column) -> Column:
+    return F.abs(epoch_ms.cast("decimal(20,0)")) < F.lit(LONG_MAX // 1000 - 3_600_000)
+
+
+def instant_of_millis(epoch_ms: Column) -> Column:
+    """An epoch-millisecond time as a timestamp, NULL beyond what a timestamp holds."""
+    return F.when(_held(epoch_ms), F.timestamp_millis(epoch_ms))
+
+
 def utc_hour_start_of_millis(epoch_ms: Column) -> Column:
     """The start of the UTC hour containing an epoch-millisecond time, NULL beyond what a timestamp holds."""
-    held = F.abs(epoch_ms.cast("decimal(20,0)")) < F.lit(LONG_MAX // 1000 - 3_600_000)
-    return F.when(held, F.timestamp_millis(F.floor(epoch_ms / F.lit(3_600_000)) * F.lit(3_600_000)))
+    return F.when(_held(epoch_ms), F.timestamp_millis(F.floor(epoch_ms / F.lit(3_600_000)) * F.lit(3_600_000)))
 
 
 def reverse_time(ts: Column) -> Column:

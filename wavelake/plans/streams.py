@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from wavelake.functions.coerce import utf8_text
-from wavelake.functions.keys import utc_day, utc_hour_start_of_millis
+from wavelake.functions.keys import instant_of_millis, utc_day, utc_hour_start_of_millis
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
 from wavelake.operators import cells as cell_ops, decode, waves
 from wavelake.operators.decode import ERROR
@@ -34,6 +35,7 @@ from wavelake.schemas import (
     READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS, STREAM_MEASUREMENTS_SPEC,
 )
 from wavelake.session import table_path, work_dir
+from wavelake.streaming import reconciliation
 from wavelake.streaming.sinks import BATCH as BATCH_COLUMN
 from wavelake.streaming.sinks import AppendOnceSink, BatchLog, KeyedStreamJob, split_errors
 from wavelake.streaming.topic import file_stream, run_available, topic_stream
@@ -181,20 +183,71 @@ def _messages(spark: SparkSession, root: str, source: DataFrame | None, topic_na
 
 # Keyed-table jobs.
 
-def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert") -> KeyedStreamJob:
+#: Messages that the row-by-row sinks write at once; on a busy topic, pass more or None.
+SINK_MESSAGES = 100
+
+
+def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert",
+                        batch_messages: int | None = SINK_MESSAGES) -> KeyedStreamJob:
     """Comma measurement messages inserted into a table keyed by measurement id."""
-    return KeyedStreamJob(spark, work, STREAM_MEASUREMENTS_SPEC, operation, csv_decoder)
+    return KeyedStreamJob(spark, work, STREAM_MEASUREMENTS_SPEC, operation, csv_decoder, batch_messages=batch_messages)
 
 
 def csv_measurement_sink_stream(spark: SparkSession, root: str, work: str | None = None,
-                                source: DataFrame | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                source: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                                batch_messages: int | None = SINK_MESSAGES) -> DataFrame:
     """The keyed measurement table after streaming the comma topic (repeated keys ignored)."""
-    job = csv_measurement_job(spark, _work(spark, work, "csv_measurement_sink_stream"))
+    job = csv_measurement_job(spark, _work(spark, work, "csv_measurement_sink_stream"), batch_messages=batch_messages)
     job.run(_messages(spark, root, source, topics.CSV_TOPIC, max_files_per_trigger))
     return job.current()
 
 
+class Stopped(RuntimeError):
+    """Raised by :func:`stream_restart_resume` to end its first run."""
+
+
+def stream_restart_resume(spark: SparkSession, root: str, work: str | None = None, after: int = 5) -> DataFrame:
+    """The table of :func:`csv_measurement_sink_stream`, from a stream that dies and is started again.
+
+    A rehearsal of a crash: the job fails after it has written ``after`` batches and before
+    Spark commits them, and a new job goes on from the checkpoint.  It writes those batches
+    once more in place of the first ones, so no message is lost or counted twice.
+    """
+    work = _work(spark, work, "stream_restart_resume")
+    written = []
+
+    def stop(_batch: DataFrame, batch_id: int) -> None:
+        written.append(batch_id)
+        if len(written) == after:
+            raise Stopped(f"stopped after batch {batch_id}")
+
+    job = csv_measurement_job(spark, work)
+    job.after_batch.append(stop)
+    try:
+        job.run(_messages(spark, root, None, topics.CSV_TOPIC))
+    except StreamingQueryException as failure:
+        if Stopped.__name__ not in str(failure):
+            raise
+        log.info("the first run ended after %s batches", len(written))
+    job = csv_measurement_job(spark, work)
+    job.run(_messages(spark, root, None, topics.CSV_TOPIC))
+    return job.current()
+
+
+def sink_reconciliation(spark: SparkSession, root: str, work: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
+    """What became of every comma measurement message, per partition, after streaming it into its table.
+
+    Run after a stream to see that nothing was lost: ``received`` must equal the sum of
+    ``rejected``, ``stored`` and ``ignored``.
+    """
+    job = KeyedStreamJob(spark, _work(spark, work, "sink_reconciliation"), reconciliation.tracked(STREAM_MEASUREMENTS_SPEC),
+                         "insert", reconciliation.tracking(csv_decoder))
+    job.run(_messages(spark, root, source, topics.CSV_TOPIC))
+    received = load(spark, root, "messages").where(F.col("topic") == topics.CSV_TOPIC)
+    return reconciliation.reconcile(received, job).drop("topic")
+
+
 def readings_job(spark: SparkSession, root: str, work: str, operation: str, encoding: str) -> KeyedStreamJob:
     """Readings messages (regex or Avro) merged into the readings table under ``root``."""
     base = load(spark, root, "readings")
@@ -258,7 +311,8 @@ def keyed_payload_insert_stream(spark: SparkSession, root: str, work: str | None
 def payload_sink_stream(spark: SparkSession, root: str, work: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Distinct raw payload bodies, inserted once each into a payload-keyed table."""
-    job = KeyedStreamJob(spark, _work(spark, work, "payload_sink_stream"), PAYLOAD_SPEC, "insert", payload_decoder)
+    job = KeyedStreamJob(spark, _work(spark, work, "payload_sink_stream"), PAYLOAD_SPEC, "insert", payload_decoder,
+                         batch_messages=SINK_MESSAGES)
     job.run(_messages(spark, root, source, topics.RAW_TOPIC))
     return job.current()
 
@@ -419,11 +473,11 @@ def hourly_wave_counts_live(spark: SparkSession, root: str, work: str | None = N
     micro-batch; the current value of a window is its latest update.  Rows later than the
     watermark are not counted, and a wildly wrong event time can advance the watermark, so
     :func:`hourly_wave_counts` remains the exact form; this one keeps state bounded for a
-    long-running service.
+    long-running service.  Times beyond what a timestamp holds are in no window.
     """
     delay = f"{int((lateness_hours + slack_hours) * 3600)} seconds"
     events = decoded_stream(spark, root, source).withColumn(
-        "event_time", F.timestamp_millis(F.col("measurement_time")))
+        "event_time", instant_of_millis(F.col("measurement_time"))).where(F.col("event_time").isNotNull())
     counts = (events.withWatermark("event_time", delay)
               .dropDuplicatesWithinWatermark(POSITION)
               .groupBy("detector_id", F.window("event_time", "1 hour").alias("w"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from wavelake.functions.coerce import utf8_text
 from wavelake.functions.predicates import wave_predicate
-from wavelake.operators import avro, decode, keyed, messages
+from wavelake.operators import avro, decode, messages
 from wavelake.operators.decode import ERROR, RegexSpec
 from wavelake.plans.tables import load
 from wavelake.schemas import POSITION, READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS
-from wavelake.streaming.sinks import DuplicateKeyError
+from wavelake.session import work_dir
+from wavelake.streaming.sinks import DuplicateKeyError, insert_strict
 
 CSV_TOPIC = "measures.csv"
 SOH_TOPIC = "measures.soh"
@@ -142,27 +143,23 @@ WHERE topic = 'payloads.raw' AND body IS NOT NULL GROUP BY body HAVING count(*)
 """
 
 
-def strict_payload_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """The conflict report of a strict insert of raw payloads into a payload-keyed table."""
+def insert_payloads(spark: SparkSession, root: str, target: str) -> None:
+    """Insert the raw payloads into the new payload-keyed table ``target``; a repeated key fails the whole batch."""
     rows = decode.payload_rows(messages.topic(load(spark, root, "messages"), RAW_TOPIC))
-    return keyed.insert_conflicts(rows.where(F.col(ERROR).isNull()), ["payload"])
+    insert_strict(rows.where(F.col(ERROR).isNull()).select("payload"), ["payload"], target)
 
 
 def strict_payload_insert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Insert raw payloads strictly: with any repeated key the batch fails unwritten.
+    """Try the strict insert of the raw payloads and report the keys that made it fail.
 
-    Returns the conflict report.  When ``target`` is given and there is no conflict, the
-    payloads are written there; with conflicts nothing is written, and the report is
-    returned (callers that want the failure raise :class:`DuplicateKeyError` on a
-    non-empty report).
+    Without a conflict the payloads are written and the report is empty.
     """
-    report = strict_payload_conflicts(spark, root)
-    if target is not None:
-        if report.limit(1).count() > 0:
-            raise DuplicateKeyError("repeated payload keys; batch not written")
-        rows = decode.payload_rows(messages.topic(load(spark, root, "messages"), RAW_TOPIC))
-        rows.where(F.col(ERROR).isNull()).select("payload").write.mode("errorifexists").parquet(target)
-    return report
+    target = target or f"{work_dir(spark, 'strict_payload_insert')}/payloads"
+    try:
+        insert_payloads(spark, root, target)
+    except DuplicateKeyError as failure:
+        return failure.conflicts
+    return spark.createDataFrame([], "payload binary, occurrences long")
 
 
 AVRO_SCHEMA_USAGE_SQL = """

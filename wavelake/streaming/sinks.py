@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -31,7 +32,7 @@ from wavelake.operators import keyed
 from wavelake.operators.decode import ERROR
 from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
-from wavelake.streaming.topic import run_available, run_every
+from wavelake.streaming.topic import bounded_batches, run_available, run_every
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +40,35 @@ OPERATIONS = ("insert", "upsert")
 BATCH = "batch"
 
 
+#: Numbers kept free for the parts of one micro-batch.
+PARTS = 1_000_000
+
+
 class DuplicateKeyError(RuntimeError):
-    """A strict insert met a key that is already written; the batch wrote nothing."""
+    """A strict insert met a key that is already written; the batch wrote nothing.
+
+    ``conflicts`` lists the keys, with the number of rows that carry each.
+    """
+
+    def __init__(self, message: str, conflicts: DataFrame | None = None):
+        super().__init__(message)
+        self.conflicts = conflicts
+
+
+def insert_strict(rows: DataFrame, keys: list[str], target: str) -> None:
+    """Write ``rows`` as the new Parquet table ``target``, or raise DuplicateKeyError and write nothing.
+
+    The keys are checked before anything is written, on rows that are kept for the write.
+    """
+    rows = rows.persist()
+    try:
+        conflicts = keyed.insert_conflicts(rows, keys)
+        repeated = conflicts.count()
+        if repeated:
+            raise DuplicateKeyError(f"{repeated} keys repeat; nothing written to {target}", conflicts)
+        rows.write.mode("errorifexists").parquet(target)
+    finally:
+        rows.unpersist()
 
 
 def validate_options(table: str | None, operation: str | None) -> str:
@@ -100,6 +128,8 @@ class KeyedStreamJob:
     holds one row per key, so reads merge only the keys the changes touch; a base with
     several rows per key (such as a cell table with old versions) is merged whole.  With ``ignore_duplicates=False`` an insert batch that repeats a key
     (within itself, against the base or earlier batches) fails before writing.
+    ``batch_messages`` bounds what is written at once: a larger micro-batch is cut into parts
+    of at most so many messages, each written as a batch of its own.
     """
 
     spark: SparkSession
@@ -113,6 +143,7 @@ class KeyedStreamJob:
     compact_every: int | None = None
     base_unique: bool = True
     ignore_duplicates: bool = True
+    batch_messages: int | None = None
 
     def __post_init__(self):
         if self.operation != "put":
@@ -124,7 +155,18 @@ class KeyedStreamJob:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch: offset ranges, changes and rejects, each into ``batch=N``.
+        """Write one micro-batch, in parts if ``batch_messages`` asks for it.
+
+        A replayed micro-batch is cut into the same parts, which replace their own output.
+        """
+        if self.batch_messages is None:
+            self._write(batch, batch_id)
+            return
+        for number, part in bounded_batches(batch, self.batch_messages):
+            self._write(part, batch_id * PARTS + number)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one batch: offset ranges, changes and rejects, each into ``batch=N``.
 
         The batch is persisted while its three outputs are written, so the source is read
         and decoded once; a lost cached block is recomputed from the same input.
@@ -139,11 +181,12 @@ class KeyedStreamJob:
                 raise ValueError(f"batch {batch_id} has undecodable messages")
             if self.operation == "insert" and not self.ignore_duplicates:
                 self._check_strict(changes, batch_id)
-            self.ranges_log.write(ranges, batch_id)
             keep = [c for c in changes.columns if c in self.spec.columns or c in
                     (keyed.SEQ, keyed.UNSET, "partition", "offset")]
-            self.changes.write(changes.select(*keep), batch_id)
-            self.rejects_log.write(rejects, batch_id)
+            outputs = ((self.ranges_log, ranges), (self.changes, changes.select(*keep)), (self.rejects_log, rejects))
+            with ThreadPoolExecutor(len(outputs)) as pool:
+                for written in [pool.submit(log_.write, rows, batch_id) for log_, rows in outputs]:
+                    written.result()
             self._report(batch_id)
             for hook in self.after_batch:
                 hook(batch, batch_id)
@@ -238,8 +281,8 @@ class KeyedStreamJob:
     def sink_metrics(self, batch_size: int = 100) -> DataFrame:
         """Full, underfull and empty sink batches and events drained over the run.
 
-        Each micro-batch is drained ``batch_size`` events at a time; a micro-batch that read
-        nothing counts as one empty batch.
+        Each micro-batch is drained ``batch_size`` events at a time.  Spark starts no
+        micro-batch without new input, so empty ones are not seen and count as none.
         """
         ranges = self.offset_ranges()
         if ranges is None:

@@ -4,15 +4,17 @@ Both give the envelope (topic, partition, offset, ts, key, body, headers).  Kafk
 headers already have that shape.  Files of envelopes (a topic dump, or an archive
 written by :func:`wavelake.plans.streams.message_landing`) stream in arrival order of the
 files; ``max_files_per_trigger`` (or ``max_offsets_per_trigger`` for Kafka) bounds a
-micro-batch.
+micro-batch, and :func:`bounded_batches` cuts one by messages whatever its source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelake.schemas import MESSAGES
+from wavelake.schemas import MESSAGES, POSITION
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str | list[str],
@@ -53,6 +55,30 @@ def topic_stream(stream: DataFrame, topics: str | list[str] | None = None) -> Da
     return stream.where(F.col("topic").isin(*names))
 
 
+def bounded_batches(batch: DataFrame, limit: int) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a micro-batch into numbered parts of at most ``limit`` messages, in offset order.
+
+    Each part takes the next few offsets of every topic partition, as a bound on a broker's
+    offsets does, so no sort is needed and the same input always gives the same parts.
+    Redelivered copies are dropped.  Only the partitions and the parts' numbers reach the
+    driver.
+    """
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_low")).orderBy("topic", "partition").collect()
+    if not spans:
+        return
+    groups, tasks = -(-len(spans) // limit), 1 + limit // 10_000
+    width = limit // -(-len(spans) // groups)
+    lows = batch.sparkSession.createDataFrame([(*row, i % groups) for i, row in enumerate(spans)],
+                                              "topic string, partition int, _low long, _group int")
+    part = F.floor((F.col("offset") - F.col("_low")) / F.lit(width)) * groups + F.col("_group")
+    rows = batch.dropDuplicates(POSITION).join(F.broadcast(lows), ["topic", "partition"]).withColumn("_part", part).drop("_low", "_group").persist()
+    try:
+        for number, row in enumerate(rows.select("_part").distinct().orderBy("_part").collect()):
+            yield number, rows.where(F.col("_part") == row["_part"]).select(*batch.columns).coalesce(tasks)
+    finally:
+        rows.unpersist()
+
+
 def run_available(writer, timeout_s: float | None = None):
     """Start ``writer`` with an available-now trigger and wait until it drained its input."""
     query = writer.trigger(availableNow=True).start()
