@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
 
-from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
+from tests.oracle import assert_same, duck, plan_text, rows_of_duck, rows_of_spark
 from wavelake.plans import ingest as g
 from wavelake.plans import measurements as m
-from wavelake.sources.imports import range_slices
+from wavelake.sources.imports import range_slices, split_import
 
 
 def test_range_slices_cover_everything():
@@ -98,10 +99,10 @@ def test_measurement_text_table_over_files(spark, sf01, scratch):
 
 def test_lake_source_slices_cover_every_row_once(spark, sf01):
     from wavelake.session import table_path
-    from wavelake.sources.imports import LakeSource, split_import
+    from wavelake.sources.imports import LakeSource
 
-    for clustered in (False, True):
-        src = LakeSource(spark, table_path(sf01, "measurements"), clustered=clustered)
+    for ranged in (False, True):
+        src = LakeSource(spark, table_path(sf01, "measurements"), ranged=ranged)
         got = split_import(src, "detector_id", 4)
         counts = {r["_slice"]: r["count"] for r in got.groupBy("_slice").count().collect()}
         assert set(counts) == {0, 1, 2, 3}
@@ -110,6 +111,25 @@ def test_lake_source_slices_cover_every_row_once(spark, sf01):
         assert [r["_slice"] for r in nulls] in ([], [0])
 
 
+def test_a_seed_gives_the_same_sample_under_any_file_split(spark, sf01):
+    source = g.measurement_source(spark, sf01)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = {}
+    for seed, size in ((1, usual), (1, "64k"), (2, usual)):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples[seed, size] = rows_of_spark(split_import(source, "detector_id", 4, 5.0, seed))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert samples[1, usual] == samples[1, "64k"] != samples[2, usual]
+    expected = source.read().count() * 0.05
+    assert abs(len(samples[1, usual]) - expected) < 5 * expected ** 0.5
+
+
+def test_imports_read_each_range_on_its_own(spark, sf01):
+    plan = plan_text(split_import(g.measurement_source(spark, sf01), "detector_id", 4))
+    filters = re.findall(r"PushedFilters: \[(.*)\]", plan)
+    assert len(filters) == 4 and sum("IsNull(detector_id)" in f for f in filters) == 1
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_landed_line_rejects(spark, request, which):
     root = request.getfixturevalue(which)
