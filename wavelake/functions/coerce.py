@@ -67,6 +67,28 @@ def utf8_text(body: Column) -> Column:
     return F.make_valid_utf8(body.cast("string"))
 
 
+#: Character sets that text can be decoded from, by their usual names.
+CHARSETS = ("UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32")
+
+
+def charset_name(name: str) -> str:
+    """The usual spelling of a character set's name; one that is not supported raises ValueError."""
+    found = next((c for c in CHARSETS if c.lower() == str(name).strip().lower()), None)
+    if found is None:
+        raise ValueError(f"unknown charset {name!r}; supported are {', '.join(CHARSETS)}")
+    return found
+
+
+def charset_text(body: Column, charset: str = "UTF-8") -> Column:
+    """Decode bytes as text of ``charset``.
+
+    Malformed UTF-8 becomes U+FFFD.  ISO-8859-1 has no malformed bytes; in the other
+    character sets they fail the job.
+    """
+    name = charset_name(charset)
+    return utf8_text(body) if name == "UTF-8" else F.decode(body, name)
+
+
 def parse_text(text: Column, dtype: T.DataType) -> Column:
     """Convert text to one of the table column types, NULL where it is not valid.
 

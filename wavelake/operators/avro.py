@@ -5,9 +5,9 @@ writer schema: a URL header resolved through the caller's registry table (never
 fetched), else a literal schema header, else a configured default.  Schema choice is a
 column expression plus a broadcast join with the (small, size-checked) registry.
 
-Decoding runs in an Arrow-batched UDF, since this Spark build has no Avro
-expression: the helper below reads flat records of primitive types and unions with
-null, which is what keyed tables hold.  Parsed schemas are cached per worker.
+Decoding runs in an Arrow-batched UDF, since this Spark build has no Avro expression.
+A keyed table takes a record's flat fields; enums, nested records, arrays and maps are read
+too, so that they never make a message bad.  Parsed schemas are cached per worker.
 """
 
 from __future__ import annotations

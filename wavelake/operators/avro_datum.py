@@ -2,7 +2,7 @@
 
 Only the standard library and PySpark's type classes are used, and the module is shipped
 with the UDF that calls it, so executors need nothing installed beyond PySpark.  It reads
-flat records of primitive types and unions (what keyed tables hold).
+every Avro type; a keyed table takes the flat fields and passes over the others.
 """
 
 from __future__ import annotations
@@ -14,26 +14,46 @@ from pyspark.sql import types as T
 
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 _SCHEMAS: dict = {}
+#: Items that one block may hold; items can take no bytes at all, so a bad count would never end.
+MOST_ITEMS = 10_000_000
 
 
 class AvroSchemaError(ValueError):
-    """The schema is not a flat record of primitives and unions."""
+    """The schema is not a valid record schema."""
 
 
 class AvroDatumError(ValueError):
     """The bytes are not exactly one datum of the schema."""
 
 
-def _field_type(t):
+def _field_type(t, names: dict):
+    """A type as (kind, detail), a list of these for a union, or a primitive's name.
+
+    ``names`` holds the named types met so far, which later ones may refer to.
+    """
     if isinstance(t, str):
-        if t not in _PRIMITIVES:
-            raise AvroSchemaError(f"unsupported type {t}")
-        return t
+        if t in _PRIMITIVES:
+            return t
+        if t in names:
+            return names[t]
+        raise AvroSchemaError(f"unknown type {t}")
     if isinstance(t, list):
-        return [_field_type(b) for b in t]
-    if isinstance(t, dict) and t.get("type") in _PRIMITIVES:
-        return t["type"] if "logicalType" not in t else (t["type"], t["logicalType"])
-    raise AvroSchemaError(f"unsupported type {t!r}")
+        return [_field_type(b, names) for b in t]
+    if not isinstance(t, dict):
+        raise AvroSchemaError(f"not a type: {t!r}")
+    kind = t.get("type")
+    if kind in _PRIMITIVES:
+        return kind if "logicalType" not in t else (kind, t["logicalType"])
+    if kind in ("array", "map"):
+        return kind, _field_type(t["items" if kind == "array" else "values"], names)
+    if kind not in ("enum", "fixed", "record"):
+        return _field_type(kind, names)
+    detail = [] if kind == "record" else t["symbols"] if kind == "enum" else int(t["size"])
+    space = t.get("namespace")
+    names[t["name"]] = names[f"{space}.{t['name']}" if space else t["name"]] = kind, detail
+    if kind == "record":
+        detail += [(f["name"], _field_type(f["type"], names)) for f in t["fields"]]  # its fields may refer to it
+    return kind, detail
 
 
 def parse_schema(text: str) -> tuple:
@@ -51,8 +71,12 @@ def parse_schema(text: str) -> tuple:
     if not isinstance(doc, dict) or doc.get("type") != "record" or not isinstance(doc.get("fields"), list):
         raise AvroSchemaError("not a record schema")
     try:
-        parsed = tuple((f["name"], _field_type(f["type"])) for f in doc["fields"])
-    except (KeyError, TypeError) as exc:
+        parsed = tuple(_field_type(doc, {})[1])
+    except RecursionError as exc:
+        raise AvroSchemaError("nested too deeply") from exc
+    except (KeyError, TypeError, ValueError) as exc:
+        if isinstance(exc, AvroSchemaError):
+            raise
         raise AvroSchemaError("a field lacks its name or type") from exc
     if len(_SCHEMAS) < 256:
         _SCHEMAS[text] = parsed
@@ -75,6 +99,25 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     return (acc >> 1) ^ -(acc & 1), pos
 
 
+def _read_items(buf: bytes, pos: int, kind: str, item) -> tuple[object, int]:
+    """Read the blocks of an array or a map; a block of no items ends it."""
+    out = []
+    while True:
+        count, pos = _read_long(buf, pos)
+        if count < 0:  # the block's size in bytes follows
+            count, (_, pos) = -count, _read_long(buf, pos)
+        if not count:
+            return (dict(out) if kind == "map" else out), pos
+        if count > MOST_ITEMS:
+            raise AvroDatumError("too many items")
+        for _ in range(count):
+            key = None
+            if kind == "map":
+                key, _, pos = _read(buf, pos, "string")
+            value, _, pos = _read(buf, pos, item)
+            out.append((key, value) if kind == "map" else value)
+
+
 def _read(buf: bytes, pos: int, t) -> tuple[object, str, int]:
     """Read one value of type ``t``; returns (value, branch type, next position)."""
     if isinstance(t, list):
@@ -99,7 +142,20 @@ def _read(buf: bytes, pos: int, t) -> tuple[object, str, int]:
         if pos + size > len(buf):
             raise AvroDatumError("truncated number")
         return struct.unpack("<f" if size == 4 else "<d", buf[pos:pos + size])[0], t, pos + size
-    n, pos = _read_long(buf, pos)
+    if base == "record":
+        out = {}
+        for name, field in t[1]:
+            out[name], _, pos = _read(buf, pos, field)
+        return out, t, pos
+    if base == "enum":
+        idx, pos = _read_long(buf, pos)
+        if not 0 <= idx < len(t[1]):
+            raise AvroDatumError("bad enum index")
+        return t[1][idx], t, pos
+    if base in ("array", "map"):
+        value, pos = _read_items(buf, pos, base, t[1])
+        return value, t, pos
+    n, pos = (t[1], pos) if base == "fixed" else _read_long(buf, pos)
     if n < 0 or pos + n > len(buf):
         raise AvroDatumError("truncated bytes")
     raw = bytes(buf[pos:pos + n])
@@ -110,7 +166,10 @@ def read_datum(schema: tuple, buf: bytes) -> dict:
     """Decode exactly one record datum; returns {field: (value, branch type)}."""
     pos, out = 0, {}
     for name, t in schema:
-        value, branch, pos = _read(buf, pos, t)
+        try:
+            value, branch, pos = _read(buf, pos, t)
+        except RecursionError as exc:
+            raise AvroDatumError("nested too deeply") from exc
         out[name] = (value, branch)
     if pos != len(buf):
         raise AvroDatumError("trailing bytes")
@@ -122,7 +181,7 @@ _RANGES = {T.ByteType: (-128, 127), T.ShortType: (-32768, 32767),
 _ACCEPTS = {
     T.ByteType: {"int", "long"}, T.ShortType: {"int", "long"}, T.IntegerType: {"int", "long"},
     T.LongType: {"long"}, T.FloatType: {"float"}, T.DoubleType: {"double", "float"},
-    T.BooleanType: {"boolean"}, T.BinaryType: {"bytes"}, T.TimestampType: {"long"},
+    T.BooleanType: {"boolean"}, T.BinaryType: {"bytes", "fixed"}, T.TimestampType: {"long"},
 }
 
 
@@ -135,9 +194,11 @@ def _wire_type(dtype: T.DataType) -> T.DataType:
 
 
 def _as_text(value) -> str:
-    """A value in a text column: bytes as UTF-8, booleans in lower case."""
+    """A value in a text column: bytes as UTF-8, booleans in lower case, nested values as JSON."""
     if isinstance(value, bytes):
         return value.decode("utf-8", "replace")
+    if isinstance(value, (dict, list)):
+        return json.dumps(value, ensure_ascii=False, default=_as_text)
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
@@ -173,5 +234,7 @@ def conform(columns: list, types: dict, keys: tuple, record: dict, key_types: di
                 raise TypeError(f"{c} out of range")
         if isinstance(dtype, T.TimestampType) and isinstance(branch, tuple) and branch[1] == "timestamp-millis":
             value = value * 1000
+            if not -2 ** 63 <= value < 2 ** 63:
+                raise TypeError(f"{c} out of range")
         values[c] = value
     return values, unset

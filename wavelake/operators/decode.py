@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavelake.functions.coerce import jvm_boolean, parse_text, utf8_text
+from wavelake.functions.coerce import charset_text, jvm_boolean, parse_text, utf8_text
 from wavelake.operators.keyed import SEQ, UNSET
 from wavelake.operators.messages import has_header, last_header
 from wavelake.schemas import STREAM_MEASUREMENTS, TableSpec
@@ -31,9 +31,9 @@ SOH_LAYOUT = ("measurement_id", "astrophysicist_id", "detector_id", "galaxy_id",
 SOH = "\u0001"
 
 
-def message_text(msgs: DataFrame, name: str = TEXT) -> DataFrame:
-    """Add the body decoded as UTF-8 text (malformed bytes become U+FFFD)."""
-    return msgs.withColumn(name, utf8_text(F.col("body")))
+def message_text(msgs: DataFrame, name: str = TEXT, charset: str = "UTF-8") -> DataFrame:
+    """Add the body decoded as text of ``charset`` (malformed UTF-8 becomes U+FFFD)."""
+    return msgs.withColumn(name, charset_text(F.col("body"), charset))
 
 
 def message_seq(match_pos: Column | None = None) -> Column:
@@ -124,12 +124,12 @@ def soh_measurements(msgs: DataFrame, keep_fields: bool = False) -> DataFrame:
     return delimited_measurements(msgs, SOH, SOH_LAYOUT, keep_fields)
 
 
-def split_key_value(msgs: DataFrame, sep: str = SOH) -> DataFrame:
+def split_key_value(msgs: DataFrame, sep: str = SOH, charset: str = "UTF-8") -> DataFrame:
     """Split each body at the first ``sep`` into ``row_key`` and the untouched ``value`` text.
 
     A NULL body is 'null_body'; a text without the separator is 'no_separator'.
     """
-    text = utf8_text(F.col("body"))
+    text = charset_text(F.col("body"), charset)
     pos = F.instr(text, sep)
     return msgs.select(
         *msgs.columns,

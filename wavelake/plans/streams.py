@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from wavelake.functions.coerce import utf8_text
+from wavelake.functions.coerce import charset_name, parse_text, utf8_text
 from wavelake.functions.keys import instant_of_millis, utc_day, utc_hour_start_of_millis
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
 from wavelake.operators import cells as cell_ops, decode, waves
@@ -32,7 +32,7 @@ from wavelake.plans import topics
 from wavelake.plans.tables import load
 from wavelake.schemas import (
     CELLS_SPEC, KEYED_PAYLOAD_SPEC, MASTER_COLUMNS, MESSAGES, PAYLOAD_SPEC, POSITION,
-    READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS, STREAM_MEASUREMENTS_SPEC,
+    READINGS_SPEC, STREAM_MEASUREMENT_COLUMNS, STREAM_MEASUREMENTS_SPEC, TableSpec,
 )
 from wavelake.session import table_path, work_dir
 from wavelake.streaming import reconciliation
@@ -290,6 +290,44 @@ def avro_reading_insert_stream(spark: SparkSession, root: str, work: str | None
     return job.current()
 
 
+def new_readings_stream(spark: SparkSession, source: DataFrame, registry: DataFrame, work: str | None = None) -> DataFrame:
+    """A readings table built from nothing but a stream of Avro messages.
+
+    Writer schemas may have any further fields, nested ones too; columns are filled by name.
+    """
+    job = KeyedStreamJob(spark, _work(spark, work, "new_readings_stream"), READINGS_SPEC, "upsert", avro_decoder(registry))
+    job.run(source)
+    return job.current()
+
+
+SITE_NAMES_SPEC = TableSpec(T.StructType([T.StructField("reading_id", T.LongType()), T.StructField("site", T.StringType()),
+                                          T.StructField("site_bytes", T.BinaryType())]), ("reading_id",))
+
+
+def site_name_decoder(charset: str):
+    """Reading id and site name, separated by U+0001 and written in ``charset``."""
+    charset = charset_name(charset)
+
+    def run(batch: DataFrame):
+        split = decode.split_key_value(batch, charset=charset)
+        key = parse_text(F.col("row_key"), T.LongType())
+        bad = F.coalesce(F.col(ERROR), F.when(key.isNull(), F.lit("bad_value")))
+        good, rejects = split_errors(split.withColumn("reading_id", key).withColumn(ERROR, bad))
+        site = F.col("value_text")
+        return good.withColumns({"site": site, "site_bytes": F.encode(site, charset), SEQ: decode.message_seq()}), rejects
+    return run
+
+
+def site_name_stream(spark: SparkSession, source: DataFrame, charset: str = "ISO-8859-1", work: str | None = None) -> DataFrame:
+    """Site names by reading, from stations that send text in an older character set.
+
+    An unknown ``charset`` is refused before the stream starts.
+    """
+    job = KeyedStreamJob(spark, _work(spark, work, "site_name_stream"), SITE_NAMES_SPEC, "upsert", site_name_decoder(charset))
+    job.run(source)
+    return job.current()
+
+
 def keyed_payload_sink_stream(spark: SparkSession, root: str, work: str | None = None,
                               source: DataFrame | None = None) -> DataFrame:
     """Payloads upserted under the string key of their 'key' header; the last write wins."""
