@@ -22,6 +22,8 @@ EXACT = [
     (m.repeatable_measurement_sample, m.REPEATABLE_MEASUREMENT_SAMPLE_SQL),
     (m.measurement_cells, m.MEASUREMENT_CELLS_SQL),
     (m.master, m.MASTER_TABLE_SQL),
+    (m.wave_candidates_near_threshold, m.WAVE_CANDIDATES_NEAR_THRESHOLD_SQL),
+    (m.detector_state_at_measurement, m.DETECTOR_STATE_AT_MEASUREMENT_SQL),
 ]
 
 

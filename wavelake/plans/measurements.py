@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelake.functions.keys import md5_sample_predicate
-from wavelake.functions.predicates import HIGH, LOW, wave_predicate
-from wavelake.operators import coincidence, keyed, sketches, waves
+from wavelake.functions.predicates import HIGH, LOW, wave_flag_expr, wave_predicate
+from wavelake.operators import asof, coincidence, keyed, sketches, waves
 from wavelake.operators.cells import measurement_cells as to_cells
 from wavelake.plans.tables import load, star
 from wavelake.schemas import MEASUREMENT_COLUMNS
@@ -223,3 +223,52 @@ SELECT DISTINCT measurement_id, galaxy_id, detector_id, measurement_time, gap::D
 FROM (SELECT *, row_number() OVER (PARTITION BY measurement_id, galaxy_id, detector_id, measurement_time ORDER BY gap, other) AS n FROM p)
 WHERE n = 1
 """
+
+
+def detector_state_at_measurement(spark: SparkSession, root: str) -> DataFrame:
+    """Every measurement with the last reading its detector gave before it.
+
+    Tells which waves were seen by a detector that was not calibrated at the time.
+    """
+    rows = load(spark, root, "measurements").select("measurement_id", "detector_id", "measurement_time", wave_flag_expr().alias("flag"))
+    readings = load(spark, root, "readings").select("detector_id", "reading_id", "sample_time", "calibrated", "gain")
+    found = asof.last_before(rows, readings, "detector_id", "measurement_time", "sample_time", ["reading_id", "calibrated", "gain"])
+    return found.select(*rows.columns, "reading_id", "sample_time", "calibrated", "gain")
+
+
+DETECTOR_STATE_AT_MEASUREMENT_SQL = """
+WITH r AS (SELECT detector_id::INTEGER AS detector_id, reading_id, sample_time, calibrated, gain, epoch_us(sample_time) AS us FROM readings
+           WHERE detector_id IS NOT NULL AND sample_time IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY detector_id, sample_time ORDER BY reading_id DESC) = 1),
+     m AS (SELECT *, measurement_time::HUGEINT * 1000 AS us FROM measurements)
+SELECT m.measurement_id, m.detector_id, m.measurement_time,
+       CASE WHEN amplitude_1 > 0.995 AND amplitude_2 < 0.005 AND amplitude_3 > 0.995 THEN 'Y' ELSE 'N' END AS flag,
+       r.reading_id, r.sample_time, r.calibrated, r.gain
+FROM m ASOF LEFT JOIN r ON m.detector_id = r.detector_id AND m.us >= r.us
+"""
+
+
+def wave_candidates_near_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Per detector, the measurements so near a wave threshold that rounding can decide their flag.
+
+    ``near_threshold`` counts those with an amplitude within 0.0001 of its threshold, and
+    ``candidates`` those of them whose other amplitudes all pass.
+    """
+    step, high, low = Decimal("0.0001"), Decimal(HIGH), Decimal(LOW)
+    limits = {"amplitude_1": high, "amplitude_2": low, "amplitude_3": high}
+    near = [F.coalesce(F.col(c).between(x - step, x + step), F.lit(False)) for c, x in limits.items()]
+    passes = [F.coalesce(F.col(c) < x if x == low else F.col(c) > x, F.lit(False)) for c, x in limits.items()]
+    some = near[0] | near[1] | near[2]
+    decided = (near[0] | passes[0]) & (near[1] | passes[1]) & (near[2] | passes[2])
+    return load(spark, root, "measurements").groupBy("detector_id").agg(
+        F.count("*").alias("measurements"), F.count_if(some).alias("near_threshold"), F.count_if(some & decided).alias("candidates"))
+
+
+WAVE_CANDIDATES_NEAR_THRESHOLD_SQL = """
+WITH m AS (SELECT detector_id, coalesce(amplitude_1 IN (0.9949, 0.9950, 0.9951), false) AS n1, coalesce(amplitude_2 IN (0.0049, 0.0050, 0.0051), false) AS n2,
+                  coalesce(amplitude_3 IN (0.9949, 0.9950, 0.9951), false) AS n3, coalesce(amplitude_1 > 0.995, false) AS p1,
+                  coalesce(amplitude_2 < 0.005, false) AS p2, coalesce(amplitude_3 > 0.995, false) AS p3 FROM measurements)
+SELECT detector_id, count(*) AS measurements, count(*) FILTER (n1 OR n2 OR n3) AS near_threshold,
+       count(*) FILTER ((n1 OR n2 OR n3) AND (n1 OR p1) AND (n2 OR p2) AND (n3 OR p3)) AS candidates
+FROM m GROUP BY detector_id
+"""
