@@ -40,6 +40,7 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, texts):
     words = pieces.Pieces(file)
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("token_ids", F.lit(0))
     got = {r["doc_id"]: r for r in pieces.decode(pieces.encode(table, words), words).collect()}
+    assert sorted(map(str, pieces.round_trip(table, words).collect())) == sorted(map(str, got.values()))
     model = sentencepiece.SentencePieceProcessor(model_file=file)
     for i, text in rows:
         assert got[i]["token_ids"] == model.encode(text or ""), text

@@ -225,14 +225,7 @@ def _encoder(pieces: Pieces) -> Encoder:
     return Encoder(pieces)
 
 
-def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` to the columns of ``docs``; an input column of that name is replaced.
-
-    A null or empty text has no tokens.  No start or end token is added.
-    """
-    docs = docs.drop("token_ids")
-    names = [*docs.columns, "token_ids"]
-
+def _encoding(pieces: Pieces, text: str, names: list[str]):
     def run(batches):
         encoder = _encoder(pieces)
         for block in blocks(batches, text, 1 << 20):
@@ -241,18 +234,10 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*block.batch.columns, lists], names)
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
-
-
-def decode(rows: DataFrame, pieces: Pieces, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the text of the token ids; an input column of that name is replaced.
+    return run
 
-    The space put before the first word is dropped, and bytes that are not UTF-8 become
-    U+FFFD.  Null lists give null; null ids and ids outside the vocabulary are skipped.
-    """
-    rows = rows.drop("decoded")
-    names = [*rows.columns, "decoded"]
 
+def _decoding(pieces: Pieces, ids: str, names: list[str]):
     def run(batches):
         written = np.array([*pieces.written, b""], object)
         for whole in batches:
@@ -266,4 +251,35 @@ def decode(rows: DataFrame, pieces: Pieces, ids: str = "token_ids") -> DataFrame
                 texts = [t[t[:1] == b" ":].decode(errors="replace") if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
+    return run
+
+
+_IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+_DECODED = T.StructField("decoded", T.StringType())
+
+
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` to the columns of ``docs``; an input column of that name is replaced.
+
+    A null or empty text has no tokens.  No start or end token is added.
+    """
+    schema = T.StructType([*docs.drop("token_ids").schema.fields, _IDS])
+    return docs.drop("token_ids").mapInArrow(_encoding(pieces, text, schema.names), schema)
+
+
+def decode(rows: DataFrame, pieces: Pieces, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the text of the token ids; an input column of that name is replaced.
+
+    The space put before the first word is dropped, and bytes that are not UTF-8 become
+    U+FFFD.  Null lists give null; null ids and ids outside the vocabulary are skipped.
+    """
+    schema = T.StructType([*rows.drop("decoded").schema.fields, _DECODED])
+    return rows.drop("decoded").mapInArrow(_decoding(pieces, ids, schema.names), schema)
+
+
+def round_trip(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which needs half the Python workers of two."""
+    docs = docs.drop("token_ids", "decoded")
+    schema = T.StructType([*docs.schema.fields, _IDS, _DECODED])
+    first, second = _encoding(pieces, text, schema.names[:-1]), _decoding(pieces, "token_ids", schema.names)
+    return docs.mapInArrow(lambda batches: second(first(batches)), schema)

@@ -70,7 +70,7 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     words = vocabulary()
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(docs, words), words)
+    decoded = pieces.round_trip(docs, words)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
