@@ -19,7 +19,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id; rows without an id stay."""
+    """Keep of each group of near duplicates the document with the smallest id.
+
+    Rows without an id stay, and so do all rows that share the smallest id.
+    """
     groups = covering_simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -32,7 +35,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item; rows without an id stay."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(table_path(root, "benchmark")))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
@@ -40,7 +43,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode the texts; each row is checked to decode to its text again (``restored``)."""
     words = queries.vocabulary()
-    decoded = pieces.decode(pieces.encode(docs.select("doc_id", "text"), words), words)
+    decoded = pieces.round_trip(docs.select("doc_id", "text"), words)
     return decoded.select("doc_id", "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
