@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests import brute as ref
 from tests.oracle import rows_of_spark
+from tests.test_streams import READING_COLS, _avro_changes as avro_changes, as_rows, spark_rows
+from wavelake.operators.decode import message_seq
 from wavelake.plans import streams, topics
 from wavelake.plans.tables import load
-from wavelake.schemas import POSITION, STREAM_MEASUREMENTS_SPEC
+from wavelake.schemas import MESSAGES, POSITION, STREAM_MEASUREMENTS_SPEC, TableSpec
 from wavelake.session import work_dir
 from wavelake.streaming import reconciliation
 from wavelake.streaming.sinks import KeyedStreamJob
@@ -66,3 +71,44 @@ def test_registered_sinks_write_at_most_100_messages_at_once(spark, sf01):
     streams.payload_sink_stream(spark, sf01, work)
     events = [r["n"] for r in spark.read.parquet(os.path.join(work, "offset_ranges")).groupBy("batch").agg(F.sum("events").alias("n")).collect()]
     assert len(events) > 1 and max(events) <= 100
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_compacted_readings_equal_all_changes_in_order(spark, request, which):
+    root = request.getfixturevalue(which)
+    changes = [((ts, topic, *rest), values, unset) for topic, found in (("readings.regex", ref.reading_changes(root)), ("readings.avro", avro_changes(root)))
+               for (ts, *rest), values, unset in found if values["reading_id"] is not None]
+    want = ref.merge(ref.table(root, "readings"), changes, "reading_id", READING_COLS, "upsert")
+    work = work_dir(spark, "t")
+    got = streams.readings_table_compaction(spark, root, work)
+    assert spark_rows(got, READING_COLS) == as_rows(want, READING_COLS)
+    kept = {r["upto"]: r["count"] for r in spark.read.parquet(f"{work}/snapshots").groupBy("upto").count().collect()}
+    logged = {r["batch"]: r["count"] for r in spark.read.parquet(f"{work}/changes").groupBy("batch").count().collect()}
+    assert len(kept) >= 2 and kept[max(kept)] < sum(n for b, n in logged.items() if b <= max(kept))
+
+
+@pytest.mark.parametrize("operation", ["upsert", "insert"])
+def test_late_and_replayed_batches_after_a_compaction(spark, operation):
+    """Made-up changes: any cut, order of arrival and moment of compaction gives one table."""
+    rng = random.Random(4)
+    spec = TableSpec(T.StructType([T.StructField("k", T.LongType()), T.StructField("a", T.LongType()), T.StructField("b", T.StringType())]), ("k",))
+    rows = [("t", 0, i, dt.datetime(2026, 5, 1) + dt.timedelta(seconds=rng.randrange(15)), None,
+             f"{rng.randrange(4)},{rng.choice(['', i])},{rng.choice(['', 'null', f'b{i}'])}".encode(), None) for i in range(40)]
+
+    def decoder(batch):
+        part = F.split(F.col("body").cast("string"), ",")
+        unset = F.array_compact(F.array(*[F.when(part[i] == "", F.lit(c)) for i, c in ((1, "a"), (2, "b"))]))
+        changes = batch.select("partition", "offset", part[0].cast("long").alias("k"), part[1].try_cast("long").alias("a"), F.nullif(part[2], F.lit("null")).alias("b"),
+                               unset.alias("_unset"), message_seq().alias("_seq"))
+        return changes, batch.where("false").select(*POSITION, F.lit("x").alias("reason"), "body")
+
+    def table(batches, every):
+        job = KeyedStreamJob(spark, work_dir(spark, "t"), spec, operation, decoder, compact_every=every)
+        for number, batch in batches:
+            job.process(spark.createDataFrame(batch, MESSAGES), number)
+        return rows_of_spark(job.current())
+
+    whole = table([(0, rows)], None)
+    mixed = rng.sample(rows, len(rows))
+    cuts = [(i, mixed[10 * i:10 * i + 10]) for i in range(4)]
+    assert table(cuts, 1) == table(cuts[:2] + [cuts[1]] + cuts[2:] + [cuts[3]], 2) == whole and len(whole) == 4

@@ -66,6 +66,12 @@ def put_cells(current: DataFrame | None, new: DataFrame, order: list[str] | None
     return latest_cells(rows, ordering)
 
 
+def newest_puts(new: DataFrame) -> DataFrame:
+    """Of the puts to each cell the one that :func:`put_cells` would keep, with all its columns."""
+    order = [c for c in ("cell_ts", "partition", "offset") if c in new.columns]
+    return new.groupBy(*CELL_KEY).agg(F.max_by(F.struct(*new.columns), F.struct(*order, "value")).alias("_row")).select("_row.*")
+
+
 def measurement_cells(df: DataFrame, key: str = "measurement_id", family: str = DEFAULT_FAMILY,
                       columns: list[str] | None = None) -> DataFrame:
     """Typed rows to cells: one per non-NULL column value, keyed by ``key``.

@@ -122,6 +122,30 @@ def upsert_partial(current: DataFrame | None, changes: DataFrame, spec: TableSpe
     return merged.select(*spec.keys, *out).select(*spec.columns)
 
 
+def effective_changes(changes: DataFrame, spec: TableSpec, operation: str) -> DataFrame:
+    """The changes that still decide something; merging them gives what merging all would.
+
+    Of inserts, each key's first one stays.  Of upserts, those stay that were the last to set
+    some column, at most one for each column of a key, and they leave unset what a later one
+    has set.  A change that arrives afterwards but belongs before them therefore merges as if
+    none had been dropped.
+    """
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in spec.keys]
+    if operation == "insert":
+        first = F.min_by(F.struct(*changes.columns), F.col(SEQ)).alias("_row")
+        return changes.groupBy(*spec.keys).agg(first).select("_row.*")
+    has_unset = UNSET in changes.columns
+    last = [F.max(F.when(_is_set(c, has_unset), F.col(SEQ))).alias(f"_last_{c}") for c in spec.values]
+    lasts = changes.groupBy(*[F.col(k).alias(f"_k_{k}") for k in spec.keys]).agg(F.max(SEQ).alias("_last"), *last)
+    decides = {c: F.coalesce(F.col(SEQ) == F.col(f"_last_{c}"), F.lit(False)) & _is_set(c, has_unset) for c in spec.values}
+    unset = F.array_compact(F.array(*[F.when(~d, F.lit(c)) for c, d in decides.items()])).cast("array<string>")
+    kept = F.col(SEQ) == F.col("_last")  # a key exists even if none of its columns was ever set
+    for d in decides.values():
+        kept = kept | d
+    rows = changes.join(lasts, same).where(kept).withColumn(UNSET, unset).select(*dict.fromkeys([*changes.columns, UNSET]))
+    return rows.dropDuplicates([*spec.keys, SEQ])
+
+
 def insert_conflicts(changes: DataFrame, keys: list[str], current: DataFrame | None = None,
                      count_name: str = "occurrences") -> DataFrame:
     """Keys that a strict insert would write twice: repeated in ``changes`` or present already.

@@ -27,7 +27,7 @@ from wavelake.functions.keys import instant_of_millis, utc_day, utc_hour_start_o
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
 from wavelake.operators import cells as cell_ops, decode, waves
 from wavelake.operators.decode import ERROR
-from wavelake.operators.keyed import SEQ
+from wavelake.operators.keyed import SEQ, UNSET
 from wavelake.plans import topics
 from wavelake.plans.tables import load
 from wavelake.schemas import (
@@ -290,6 +290,35 @@ def avro_reading_insert_stream(spark: SparkSession, root: str, work: str | None
     return job.current()
 
 
+def readings_decoder(registry: DataFrame):
+    """Changes of both readings topics, ordered by time, topic and position."""
+    decoders = {topics.REGEX_TOPIC: regex_decoder, topics.AVRO_TOPIC: avro_decoder(registry)}
+
+    def run(batch: DataFrame):
+        found = [decoder(batch.where(F.col("topic") == name)) for name, decoder in decoders.items()]
+        order = F.struct(F.col(SEQ)["ts"].alias("ts"), "topic", *[F.col(SEQ)[c].alias(c) for c in ("partition", "offset", "match")])
+        columns = [*READINGS_SPEC.columns, "partition", "offset", UNSET, order.alias(SEQ)]
+        changes = [good.select(*columns) for good, _ in found]
+        return changes[0].unionByName(changes[1]), found[0][1].unionByName(found[1][1])
+    return run
+
+
+def readings_table_compaction(spark: SparkSession, root: str, work: str | None = None, source: DataFrame | None = None,
+                              batches: int = 6) -> DataFrame:
+    """The readings table after streaming both readings topics into it, compacted as the stream runs.
+
+    The stream is written in about ``batches`` parts, and every second one is followed by a
+    compaction.
+    """
+    names = [topics.REGEX_TOPIC, topics.AVRO_TOPIC]
+    waiting = load(spark, root, "messages").where(F.col("topic").isin(*names)).count() if source is None else None
+    job = KeyedStreamJob(spark, _work(spark, work, "readings_table_compaction"), READINGS_SPEC, "upsert",
+                         readings_decoder(load(spark, root, "schema_registry")), base=load(spark, root, "readings"),
+                         compact_every=2, batch_messages=None if waiting is None else max(1, waiting // batches))
+    job.run(_messages(spark, root, source, names))
+    return job.current()
+
+
 def new_readings_stream(spark: SparkSession, source: DataFrame, registry: DataFrame, work: str | None = None) -> DataFrame:
     """A readings table built from nothing but a stream of Avro messages.
 

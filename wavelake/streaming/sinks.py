@@ -9,8 +9,8 @@ stream checkpoint lives inside the table folder, so table and offsets move toget
 * :class:`KeyedStreamJob` decodes each batch into changes and quarantined messages; the
   keyed table is the merge (insert, upsert, partial upsert or cell put) of a base table
   with all logged changes, computed on read as one keyed aggregation over the rows the
-  changes touch (other base rows pass through a broadcast anti join); a snapshot taken
-  by ``compact`` bounds that read to the batches after it;
+  changes touch (other base rows pass through a broadcast anti join); ``compact`` drops the changes
+  that later ones have superseded;
 * :class:`AppendOnceSink` appends rows at most once per key (a topic position), dropping
   redelivered copies within a batch and against earlier batches.
 """
@@ -123,8 +123,8 @@ class KeyedStreamJob:
     ``operation`` is 'insert' (first write of a key wins, existing rows kept), 'upsert'
     (last write of each set column wins), or 'put' for cell tables (newest version per
     cell).  ``on_error`` 'quarantine' keeps bad messages in the rejects log; 'fail' fails
-    the batch, which then writes nothing.  ``compact_every`` folds the change log into
-    few files after every that many batches.  ``base_unique`` says the base
+    the batch, which then writes nothing.  ``compact_every`` drops superseded
+    changes after every that many batches.  ``base_unique`` says the base
     holds one row per key, so reads merge only the keys the changes touch; a base with
     several rows per key (such as a cell table with old versions) is merged whole.  With ``ignore_duplicates=False`` an insert batch that repeats a key
     (within itself, against the base or earlier batches) fails before writing.
@@ -302,22 +302,27 @@ class KeyedStreamJob:
         return rows.drop(BATCH).dropDuplicates(POSITION)
 
     def compact(self) -> int | None:
-        """Fold the changes of all batches so far into few files; returns the last batch's id.
+        """Replace the changes stored so far by those that still matter; returns the last batch's id.
 
-        Changes keep their place in message order, so a later batch with older messages
-        merges as it would have without the fold.  A fold that already exists for that batch
-        is left as it is.
+        Superseded changes are no longer read, so reading the table costs its size and not its
+        history.  What stays keeps its place in message order, so a later batch with older
+        messages merges as it would have without the fold, and a replay of a folded batch
+        changes nothing.  Only the last fold and the batches after it are read for the next.
         """
         changes = self.logged_changes()
         if changes is None:
             return None
         upto = changes.agg(F.max(BATCH)).first()[0]
-        latest, _ = self._folded()
-        if latest is not None and latest >= upto:
-            return latest
-        (changes.where(F.col(BATCH) <= upto).drop(BATCH).withColumn("upto", F.lit(upto).cast("long")).hint("rebalance")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("upto").parquet(self.snapshots))
+        latest, folded = self._folded()
+        if latest is not None:
+            if latest >= upto:
+                return latest
+            changes = changes.where(F.col(BATCH) > latest)
+        rows = changes.where(F.col(BATCH) <= upto).drop(BATCH)
+        if folded is not None:
+            rows = rows.unionByName(folded, allowMissingColumns=True)
+        rows = cell_ops.newest_puts(rows) if self.operation == "put" else keyed.effective_changes(rows, self.spec, self.operation)
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
         return upto
 
 
