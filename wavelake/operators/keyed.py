@@ -47,13 +47,14 @@ def last_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best).select("_row.*")
 
 
-def _is_set(name: str, has_unset: bool) -> Column:
+def is_set(name: str, has_unset: bool = True) -> Column:
+    """Whether a change writes column ``name``."""
     if not has_unset:
         return F.lit(True)
     return ~F.coalesce(F.array_contains(F.col(UNSET), F.lit(name)), F.lit(False))
 
 
-def _ranked(current: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def ranked(current: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Union of current rows (rank 0) and changes (rank 1) with a common order column."""
     has_unset = UNSET in changes.columns
     seq_type = changes.schema[SEQ].dataType
@@ -74,14 +75,14 @@ def _fill_unset(spec: TableSpec, has_unset: bool) -> list[Column]:
     for c in spec.columns:
         default = spec.defaults.get(c)
         fallback = F.lit(default).cast(spec.type_of(c)) if default is not None else F.lit(None).cast(spec.type_of(c))
-        out.append(F.when(_is_set(c, has_unset), F.col(c)).otherwise(fallback).alias(c))
+        out.append(F.when(is_set(c, has_unset), F.col(c)).otherwise(fallback).alias(c))
     return out
 
 
 def insert_ignore(current: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Insert new keys from their first change; later changes and existing keys are ignored."""
     has_unset = UNSET in changes.columns
-    rows = _ranked(current, changes, spec)
+    rows = ranked(current, changes, spec)
     rows = rows.select(*_fill_unset(spec, has_unset), "_ord")
     best = F.min_by(F.struct(*[F.col(c) for c in spec.values]), F.col("_ord")).alias("_row")
     return (rows.groupBy(*spec.keys).agg(best)
@@ -92,7 +93,7 @@ def insert_ignore(current: DataFrame | None, changes: DataFrame, spec: TableSpec
 def upsert(current: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Insert or replace whole rows by key; the last change wins."""
     has_unset = UNSET in changes.columns
-    rows = _ranked(current, changes, spec).select(*_fill_unset(spec, has_unset), "_ord")
+    rows = ranked(current, changes, spec).select(*_fill_unset(spec, has_unset), "_ord")
     best = F.max_by(F.struct(*[F.col(c) for c in spec.values]), F.col("_ord")).alias("_row")
     return (rows.groupBy(*spec.keys).agg(best)
             .select(*spec.keys, *[F.col(f"_row.{c}").alias(c) for c in spec.values])
@@ -107,10 +108,10 @@ def upsert_partial(current: DataFrame | None, changes: DataFrame, spec: TableSpe
     takes its default, else NULL, for a new key.
     """
     has_unset = UNSET in changes.columns
-    rows = _ranked(current, changes, spec)
+    rows = ranked(current, changes, spec)
     aggs = []
     for c in spec.values:
-        ord_if_set = F.when(_is_set(c, has_unset), F.col("_ord"))
+        ord_if_set = F.when(is_set(c, has_unset), F.col("_ord"))
         aggs.append(F.max_by(F.col(c), ord_if_set).alias(c))
         aggs.append(F.max(ord_if_set).isNotNull().alias(f"_set_{c}"))
     merged = rows.groupBy(*spec.keys).agg(*aggs)
@@ -135,9 +136,9 @@ def effective_changes(changes: DataFrame, spec: TableSpec, operation: str) -> Da
         first = F.min_by(F.struct(*changes.columns), F.col(SEQ)).alias("_row")
         return changes.groupBy(*spec.keys).agg(first).select("_row.*")
     has_unset = UNSET in changes.columns
-    last = [F.max(F.when(_is_set(c, has_unset), F.col(SEQ))).alias(f"_last_{c}") for c in spec.values]
+    last = [F.max(F.when(is_set(c, has_unset), F.col(SEQ))).alias(f"_last_{c}") for c in spec.values]
     lasts = changes.groupBy(*[F.col(k).alias(f"_k_{k}") for k in spec.keys]).agg(F.max(SEQ).alias("_last"), *last)
-    decides = {c: F.coalesce(F.col(SEQ) == F.col(f"_last_{c}"), F.lit(False)) & _is_set(c, has_unset) for c in spec.values}
+    decides = {c: F.coalesce(F.col(SEQ) == F.col(f"_last_{c}"), F.lit(False)) & is_set(c, has_unset) for c in spec.values}
     unset = F.array_compact(F.array(*[F.when(~d, F.lit(c)) for c, d in decides.items()])).cast("array<string>")
     kept = F.col(SEQ) == F.col("_last")  # a key exists even if none of its columns was ever set
     for d in decides.values():

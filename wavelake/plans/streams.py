@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from wavelake.functions.coerce import charset_name, parse_text, utf8_text
 from wavelake.functions.keys import instant_of_millis, utc_day, utc_hour_start_of_millis
 from wavelake.functions.predicates import is_wave, wave_flag_expr, wave_predicate
-from wavelake.operators import cells as cell_ops, decode, waves
+from wavelake.operators import cells as cell_ops, decode, history, waves
 from wavelake.operators.decode import ERROR
 from wavelake.operators.keyed import SEQ, UNSET
 from wavelake.plans import topics
@@ -319,6 +319,16 @@ def readings_table_compaction(spark: SparkSession, root: str, work: str | None =
     return job.current()
 
 
+def readings_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of each reading with the time it was valid.
+
+    Upserts overwrite the values that earlier results were based on; with this table a result
+    can be traced to, or computed again from, what was known at its time.
+    """
+    changes, _ = readings_decoder(load(spark, root, "schema_registry"))(load(spark, root, "messages"))
+    return history.versions(load(spark, root, "readings"), changes, READINGS_SPEC)
+
+
 def new_readings_stream(spark: SparkSession, source: DataFrame, registry: DataFrame, work: str | None = None) -> DataFrame:
     """A readings table built from nothing but a stream of Avro messages.
 
