@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -410,3 +411,14 @@ def test_keyed_job_logs_offset_ranges(spark, scratch, caplog):
         job.process(msgs(spark, ["a", "b"], headers={0: [{"key": "key", "value": b"k"}]}), 0)
     text = caplog.text
     assert "batch 0 read t[0] offsets 0 until 2 (2 events)" in text and "batch 0 rejected 1 messages" in text
+
+
+def test_matched_groups_with_marks_in_the_text(spark):
+    """Texts that hold the marks used to cut matches apart give the same groups as others."""
+    texts = ["a=1;b=;", "none", "", None, "x\u0001=2;y=3;", "\u0002k=4;", "a=1;\u0002b=2\u0001;", "q=$1;\\w=2;"]
+    pattern = r"(?<name>[^=;]*)=(?<value>[^;]*);"
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = rows.select("text", decode.matched_groups(F.col("text"), pattern, [2, 1]).alias("found")).collect()
+    for row in got:
+        want = None if row.text is None else [[value, name] for name, value in re.findall(r"([^=;]*)=([^;]*);", row.text)]
+        assert row.found == want

@@ -3,7 +3,7 @@
 Every decoder keeps the envelope's position columns and ``ts`` and reports a failed
 message in a ``_error`` column (NULL when the message decoded), so one pass splits good
 rows from quarantined ones.  All decoding is built from column expressions (``split``,
-``regexp_extract_all``, guarded casts) evaluated in the JVM, with no per-row Python.
+``regexp_replace``, guarded casts) evaluated in the JVM, with no per-row Python.
 """
 
 from __future__ import annotations
@@ -190,6 +190,23 @@ def group_numbers(pattern: str) -> dict[str, int]:
     return names
 
 
+_GROUP_END, _MATCH_EDGE = "\u0001", "\u0002"
+
+
+def matched_groups(text: Column, pattern: str, groups: list[int]) -> Column:
+    """An array for every match of ``pattern``, holding the texts of its ``groups``.
+
+    One pass rewrites the text so that marks delimit matches and groups, and is then split.
+    A text that holds such a mark itself is searched once for each group instead.
+    """
+    marked = F.regexp_replace(text, F.lit(pattern), F.lit(_MATCH_EDGE + _GROUP_END.join(f"${g}" for g in groups) + _MATCH_EDGE))
+    matches = F.filter(F.split(marked, _MATCH_EDGE, -1), lambda _, i: i % 2 == 1)
+    by_group = F.arrays_zip(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(f"g{i}") for i, g in enumerate(groups)])
+    one_by_one = F.transform(by_group, lambda m: F.array(*[m[f"g{i}"] for i in range(len(groups))]))
+    has_mark = F.contains(text, F.lit(_GROUP_END)) | F.contains(text, F.lit(_MATCH_EDGE))
+    return F.when(has_mark, one_by_one).otherwise(F.transform(matches, lambda m: F.split(m, _GROUP_END, -1)))
+
+
 @dataclass(frozen=True)
 class RegexSpec:
     """How a named-group pattern fills a keyed table.
@@ -210,8 +227,7 @@ class RegexSpec:
 def regex_rows(msgs: DataFrame, spec: RegexSpec) -> DataFrame:
     """One change per non-overlapping match of the pattern in each body, left to right.
 
-    Each column's group is extracted for all matches with ``regexp_extract_all``; the
-    per-group arrays are zipped and exploded with their match position.  Values are
+    The matches are exploded with their position (see :func:`matched_groups`).  Values are
     typed per column; bad values are listed in ``_unset`` (or reported in ``_error``
     when ``skip_bad`` is off).  Unmatched and NULL bodies yield no row; see
     :func:`unmatched_messages` for the rejects.
@@ -229,15 +245,14 @@ def regex_rows(msgs: DataFrame, spec: RegexSpec) -> DataFrame:
     if missing and not spec.skip_missing:
         raise ValueError(f"pattern has no group for column(s) {', '.join(missing)}")
     text = utf8_text(F.col("body"))
-    arrays = [F.regexp_extract_all(text, F.lit(spec.pattern), idx).alias(c) for c, idx in columns.items()]
     keep = msgs.columns
-    exploded = (msgs.select(*keep, F.arrays_zip(*arrays).alias("_m"))
-                .select(*keep, F.posexplode("_m").alias("_pos", "_g")))
+    exploded = msgs.select(*keep, F.posexplode(matched_groups(text, spec.pattern, list(columns.values()))).alias("_pos", "_g"))
+    place = {c: i for i, c in enumerate(columns)}
     typed, bad = [], []
     for c in spec.table.columns:
         dtype = spec.table.type_of(c)
         if c in columns:
-            raw = F.col(f"_g.{c}")
+            raw = F.get("_g", F.lit(place[c]))
             value = jvm_boolean(raw) if isinstance(dtype, T.BooleanType) else parse_text(raw, dtype)
             typed.append(value.alias(c))
             bad.append(F.when(value.isNull(), F.lit(c)))

@@ -49,7 +49,7 @@ def custom_decoder(spark: SparkSession, root: str, name: str = "regex", operatio
     return custom.custom_decoder(msgs, name, operation, **options)
 
 
-def key_clustered_write(spark: SparkSession, root: str, path: str | None = None, files: int = 8) -> DataFrame:
+def key_clustered_write(spark: SparkSession, root: str, path: str | None = None, files: int | None = None) -> DataFrame:
     """The readings table written in reading_id ranges, sorted, compressed, Bloom-filtered."""
     path = path or work_dir(spark, "key_clustered_write")
     clustered_write(load(spark, root, "readings"), ["reading_id"], path, by="range", n=files)
@@ -64,7 +64,8 @@ class LinePublisher:
 
     Each batch's messages continue after the offsets that earlier batches wrote to each
     partition, and go into the batch's own ``batch=N`` folder, so a replayed batch gets the
-    same offsets and replaces its own output.
+    same offsets and replaces its own output.  How far each batch got is kept beside the
+    topic, one row for each partition, so earlier messages are not read again.
     """
 
     def __init__(self, spark: SparkSession, topic_path: str, partitions: int = TOPIC_PARTITIONS,
@@ -73,12 +74,17 @@ class LinePublisher:
         self.log = BatchLog(topic_path)
         self.partitions = partitions
         self.line_col = line_col
+        self.ends = BatchLog(f"{topic_path}_ends")
         self.checkpoint = f"{topic_path}_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prior = self.log.read(self.spark)
-        existing = None if prior is None else prior.where(F.col("batch") < batch_id).select("partition", "offset")
+        ends = self.ends.read(self.spark)
+        existing = None if ends is None else ends.where(F.col("batch") < batch_id).select("partition", "offset")
         self.log.write(publish_lines(batch, self.partitions, existing, self.line_col), batch_id)
+        written = self.log.read(self.spark)
+        if written is not None:
+            last = written.where(F.col("batch") == batch_id).groupBy("partition").agg(F.max("offset").alias("offset"))
+            self.ends.write(last.coalesce(1), batch_id)
 
     def run(self, lines_stream: DataFrame):
         writer = lines_stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)

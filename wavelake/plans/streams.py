@@ -162,8 +162,9 @@ def preview_hook(log_root: str, decoder, n: int = 10):
     def hook(batch: DataFrame, batch_id: int):
         good, _ = decoder(batch)
         first = good.orderBy(*POSITION).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*POSITION)))
-        previews.write(first, batch_id)
-        for row in first.collect():
+        rows = first.collect()
+        previews.write(batch.sparkSession.createDataFrame(rows, first.schema), batch_id)
+        for row in rows:
             log.info("batch %s preview: %s", batch_id, row.asDict())
     return hook, previews
 

@@ -39,8 +39,12 @@ def _typed(i: int, dtype: T.DataType) -> str:
 
 
 def measurement_select_sql(line: str = "line") -> tuple[str, str, list[str]]:
-    """(fields expression, where clause, select list) typing ``line`` as a measurement."""
-    fields = f"split({_clean_line(line)}, ',', -1)"
+    """(fields generator, where clause, select list) typing ``line`` as a measurement.
+
+    The generator gives one row, ``_f``, for each line.  Filters on typed columns stay behind
+    it, so a line is split once, however many fields they look at.
+    """
+    fields = f"explode(array(split({_clean_line(line)}, ',', -1)))"
     where = f"{_clean_line(line)} <> ''"
     select = [f"{_typed(i, f.dataType)} AS {f.name}" for i, f in enumerate(MEASUREMENTS.fields)]
     return fields, where, select
