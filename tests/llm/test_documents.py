@@ -157,6 +157,34 @@ def test_license_notices_need_their_words_in_order(spark):
     assert got == {1: ("", 0), 2: ("", 0), 3: ("", 0), 4: ("mit-notice", 1), 5: ("mit-notice", 0.83), 6: ("", 0)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that
+the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+software without specific prior written permission."""
+
+
+def test_whole_licenses_get_their_own_label(spark):
+    rows = [(1, MIT), (2, ISC), (3, BSD), (4, MIT[MIT.index("subject to"):]), (5, BSD[BSD.index("3."):].replace("products", "any products")),
+            (6, "\n".join([MIT, "word " * 300, BSD])), (7, MIT[MIT.index("THE SOFTWARE IS"):])]
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "mit-notice", 2: "isc-notice", 3: "bsd-notice", 4: "mit-notice", 5: "bsd-notice", 6: "bsd-notice,mit-notice", 7: ""}
+
+
+def test_every_notice_is_found_alone(spark):
+    rows = list(enumerate(license_scan.NOTICES))
+    got = {r["doc_id"]: (r["labels"].replace("apache,", ""), r["score"]) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (license_scan.NOTICES[text], 1) for i, text in rows}
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark, texts):
     items = [(i, t) for i, t in texts if t and 12 < len(t.split()) < 60 and i is not None and i < 60] + [(900, None), (901, ""), (902, "Tiny item")]
     assert len(items) > 8

@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 #: Phrases that name a license wherever their words stand consecutively.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Opening words of common license notices, by label.
+#: Passages of common licenses, by label: the notice put into source files, and parts of the full text.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit-notice",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "licensed under the apache license version 2 0": "apache-notice",
+    "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document": "apache-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl-notice",
+    "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed": "gpl-notice",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-notice",
+    "may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-notice",
     "this source code form is subject to the terms of the mozilla public license": "mpl-notice",
+    "means each individual or legal entity that creates contributes to the creation of or owns covered software": "mpl-notice",
     "this work is licensed under a creative commons attribution": "cc-notice",
+    "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons": "cc-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc-notice",
+    "altered source versions must be plainly marked as such and must not be misrepresented as being the original software": "zlib-notice",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl-notice",
 }
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

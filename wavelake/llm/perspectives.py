@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavelake.operators.joins import broadcast_if_small
 from wavelake.session import checkpoint_root
 
 #: Turn numbers in a part, and most turns in a piece of it; longer dialogues are rendered piece by piece.
@@ -20,15 +21,15 @@ def _pieces(rows: DataFrame, part: int) -> DataFrame:
     """Add ``piece``: 0, or where more than ``part`` turns share a part, the turn's place in it over ``part``."""
     keys = ["key", "lone", "section"]
     rows = rows.withColumn("section", F.coalesce("part", F.lit(-1 << 63)))
-    crowded = F.broadcast(rows.groupBy(*keys).count().where(F.col("count") > part).select(*keys))
     order = [*keys, "turn", "speaker", "text"]
-    # written once, since sorting again may cut the partitions elsewhere
     checkpoint_root(rows.sparkSession)
+    crowded = broadcast_if_small(rows.groupBy(*keys).count().where(F.col("count") > part).select(*keys).checkpoint())
+    # written once, since sorting again may cut the partitions elsewhere
     placed = rows.join(crowded, keys, "left_semi").repartitionByRange(*order).sortWithinPartitions(*order).select(
         "*", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("at")).checkpoint()
     before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = placed.groupBy(*keys, "slice").agg(F.min("at").alias("first"), F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    numbered = placed.join(F.broadcast(slices), [*keys, "slice"]).withColumn("piece", F.floor((F.col("at") - F.col("first") + F.col("before")) / part))
+    numbered = placed.join(broadcast_if_small(slices), [*keys, "slice"]).withColumn("piece", F.floor((F.col("at") - F.col("first") + F.col("before")) / part))
     return rows.join(crowded, keys, "left_anti").withColumn("piece", F.lit(0).cast("long")).unionByName(numbered.select(*rows.columns, "piece"))
 
 
