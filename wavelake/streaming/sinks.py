@@ -369,22 +369,22 @@ class AppendOnceSink:
             return None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(list(self.key))
-        prior = self._prior(rows)
-        if prior is not None:
-            on = list(dict.fromkeys([*self.partition_by, *self.key]))
-            seen = prior.where(F.col(BATCH) < batch_id).select(*on)
-            rows = rows.join(seen, on=on, how="left_anti")
-        if not self.summaries:
-            self.log.write(rows, batch_id, self.partition_by)
-            return
-        rows = rows.persist()
+        """Append what the batch holds of new keys.  The batch is kept meanwhile, so it is decoded once."""
+        rows = batch.dropDuplicates(list(self.key)).persist()
+        kept = [rows]
         try:
+            prior = self._prior(rows)
+            if prior is not None:
+                on = list(dict.fromkeys([*self.partition_by, *self.key]))
+                rows = rows.join(prior.where(F.col(BATCH) < batch_id).select(*on), on=on, how="left_anti")
+                if self.summaries:
+                    kept.append(rows.persist())
             self.log.write(rows, batch_id, self.partition_by)
             for name, summarize in self.summaries.items():
                 self.summary_logs[name].write(summarize(rows), batch_id)
         finally:
-            rows.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
     def summary(self, name: str) -> DataFrame | None:
         """The per-batch summary ``name`` of the newly appended rows, all batches."""
