@@ -16,10 +16,10 @@ from tests.test_streams import READING_COLS, _avro_changes as avro_changes, as_r
 from wavelake.operators.decode import message_seq
 from wavelake.plans import streams, topics
 from wavelake.plans.tables import load
-from wavelake.schemas import MESSAGES, POSITION, STREAM_MEASUREMENTS_SPEC, TableSpec
+from wavelake.schemas import MESSAGES, PAYLOAD_SPEC, POSITION, STREAM_MEASUREMENTS_SPEC, TableSpec
 from wavelake.session import work_dir
 from wavelake.streaming import reconciliation
-from wavelake.streaming.sinks import KeyedStreamJob
+from wavelake.streaming.sinks import BatchLog, KeyedStreamJob
 from wavelake.streaming.topic import bounded_batches
 
 
@@ -73,6 +73,52 @@ def test_registered_sinks_write_at_most_100_messages_at_once(spark, sf01):
     assert len(events) > 1 and max(events) <= 100
 
 
+LOGS = ["changes", "offset_ranges", "rejects"]
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The name of a job's log for each time that something is written to it."""
+    done, write = [], BatchLog.write
+    monkeypatch.setattr(BatchLog, "write", lambda self, *args: (done.append(os.path.basename(self.root)), write(self, *args)))
+    return done
+
+
+def made_messages(spark, topic, bodies):
+    """Messages made up for a test, dealt over three partitions."""
+    start = dt.datetime(2026, 5, 1)
+    return spark.createDataFrame([(topic, i % 3, i // 3, start + dt.timedelta(seconds=i), None, body, None) for i, body in enumerate(bodies)], MESSAGES)
+
+
+def made_topic(spark, topic, bodies):
+    root = work_dir(spark, "t")
+    made_messages(spark, topic, bodies).write.parquet(f"{root}/messages.parquet")
+    return root
+
+
+def batch_sizes(spark, work):
+    return [r["n"] for r in spark.read.parquet(f"{work}/offset_ranges").groupBy("batch").agg(F.sum("events").alias("n")).collect()]
+
+
+def test_batches_written_together_equal_those_written_alone(spark):
+    bodies = [None if i % 20 == 7 else b"%d" % (i % 30) for i in range(70)]
+    logs = []
+    for together in (1, 3):
+        job = KeyedStreamJob(spark, work_dir(spark, "t"), PAYLOAD_SPEC, "insert", streams.payload_decoder, batch_messages=20, together=together)
+        for number in (0, 1, 0):
+            job.process(made_messages(spark, "t", bodies[35 * number:]), number)
+        logs.append([rows_of_spark(spark.read.parquet(f"{job.root}/{name}")) for name in LOGS])
+    assert logs[0] == logs[1] and all(logs[0])
+
+
+def test_payload_batches_share_a_job(spark, writes):
+    bodies, work = [None if i % 50 == 7 else b"%d" % (i % 300) for i in range(700)], work_dir(spark, "t")
+    table = streams.payload_sink_stream(spark, made_topic(spark, topics.RAW_TOPIC, bodies), work)
+    assert sorted(bytes(r["payload"]) for r in table.collect()) == sorted({b for b in bodies if b is not None})
+    sizes = batch_sizes(spark, work)
+    assert sum(sizes) == 700 and max(sizes) <= 100 and sorted(writes) == LOGS
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_compacted_readings_equal_all_changes_in_order(spark, request, which):
     root = request.getfixturevalue(which)

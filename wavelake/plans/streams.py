@@ -184,9 +184,12 @@ def _messages(spark: SparkSession, root: str, source: DataFrame | None, topic_na
 
 # Keyed-table jobs.
 
-#: Messages that the row-by-row sinks write at once; on a busy topic, pass more or None.
+#: Messages in a batch of the row-by-row sinks; for fewer and larger files, pass more or None.
 SINK_MESSAGES = 100
 
+#: Batches of so many messages that one Spark job writes, each into a folder of its own.
+SINK_BATCHES = 1000
+
 
 def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert",
                         batch_messages: int | None = SINK_MESSAGES) -> KeyedStreamJob:
@@ -390,7 +393,7 @@ def payload_sink_stream(spark: SparkSession, root: str, work: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Distinct raw payload bodies, inserted once each into a payload-keyed table."""
     job = KeyedStreamJob(spark, _work(spark, work, "payload_sink_stream"), PAYLOAD_SPEC, "insert", payload_decoder,
-                         batch_messages=SINK_MESSAGES)
+                         batch_messages=SINK_MESSAGES, together=SINK_BATCHES)
     job.run(_messages(spark, root, source, topics.RAW_TOPIC))
     return job.current()
 

@@ -32,7 +32,7 @@ from wavelake.operators import keyed
 from wavelake.operators.decode import ERROR
 from wavelake.operators.messages import batch_metrics_rollup
 from wavelake.schemas import POSITION, TableSpec
-from wavelake.streaming.topic import bounded_batches, run_available, run_every
+from wavelake.streaming.topic import bounded_batches, numbered_batches, run_available, run_every
 
 log = logging.getLogger(__name__)
 
@@ -87,14 +87,16 @@ class BatchLog:
     def __init__(self, root: str):
         self.root = root
 
-    def write(self, df: DataFrame, batch_id: int, partition_by: tuple = ()) -> None:
-        """Replace this batch's partition.  With ``partition_by`` the rows are rebalanced on
+    def write(self, df: DataFrame, batch_id: int | None, partition_by: tuple = ()) -> None:
+        """Replace this batch's partition, or without ``batch_id`` those of all batches that
+        the column ``batch`` names.  With ``partition_by`` the rows are rebalanced on
         those columns first, so each folder gets few files while AQE still splits a folder
         that holds a large share of the batch."""
         if partition_by:
             df = df.hint("rebalance", *partition_by)
-        (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if batch_id is not None:
+            df = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, BATCH).parquet(self.root))
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
@@ -110,9 +112,13 @@ Decoder = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def split_errors(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, rejected messages) of a decoder output with an ``_error`` column."""
+    """(good rows, rejected messages) of a decoder output with an ``_error`` column.
+
+    Both keep the column ``batch`` if the messages have one.
+    """
     good = decoded.where(F.col(ERROR).isNull()).drop(ERROR)
-    bad = decoded.where(F.col(ERROR).isNotNull()).select(*POSITION, F.col(ERROR).alias("reason"), "body")
+    number = [BATCH] if BATCH in decoded.columns else []
+    bad = decoded.where(F.col(ERROR).isNotNull()).select(*POSITION, F.col(ERROR).alias("reason"), "body", *number)
     return good, bad
 
 
@@ -129,7 +135,9 @@ class KeyedStreamJob:
     several rows per key (such as a cell table with old versions) is merged whole.  With ``ignore_duplicates=False`` an insert batch that repeats a key
     (within itself, against the base or earlier batches) fails before writing.
     ``batch_messages`` bounds what is written at once: a larger micro-batch is cut into parts
-    of at most so many messages, each written as a batch of its own.
+    of at most so many messages, each written as a batch of its own.  One Spark job writes up to
+    ``together`` such parts, if the job has nothing to do between two batches (hooks, compaction
+    or checks that can fail one); the decoder must then keep the messages' column ``batch``.
     """
 
     spark: SparkSession
@@ -144,6 +152,7 @@ class KeyedStreamJob:
     base_unique: bool = True
     ignore_duplicates: bool = True
     batch_messages: int | None = None
+    together: int = 1
 
     def __post_init__(self):
         if self.operation != "put":
@@ -162,8 +171,36 @@ class KeyedStreamJob:
         if self.batch_messages is None:
             self._write(batch, batch_id)
             return
+        first = batch_id * PARTS
+        one_by_one = self.after_batch or self.compact_every or self.on_error == "fail" or not self.ignore_duplicates
+        if self.together > 1 and not one_by_one:
+            for numbers, parts in numbered_batches(batch, self.batch_messages, self.together, BATCH, first):
+                self._write_parts(parts, numbers)
+            return
         for number, part in bounded_batches(batch, self.batch_messages):
-            self._write(part, batch_id * PARTS + number)
+            self._write(part, first + number)
+
+    def _write_parts(self, parts: DataFrame, numbers: range) -> None:
+        """Write the batches ``numbers``, each into its own ``batch=N``, from messages that carry their batch."""
+        parts = parts.persist()
+        try:
+            self._save(parts, *self.decoder(parts), None)
+            self._report(numbers)
+        finally:
+            parts.unpersist()
+
+    def _save(self, batch: DataFrame, changes: DataFrame, rejects: DataFrame, batch_id: int | None) -> None:
+        """Write offset ranges, changes and rejects; without ``batch_id`` the rows name their batch."""
+        number = [BATCH] if batch_id is None else []
+        ranges = (batch.groupBy(*number, "topic", "partition")
+                  .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
+                       F.count(F.lit(1)).alias("events")))
+        keep = [c for c in changes.columns if c in self.spec.columns or c in
+                (keyed.SEQ, keyed.UNSET, "partition", "offset", *number)]
+        outputs = ((self.ranges_log, ranges), (self.changes, changes.select(*keep)), (self.rejects_log, rejects))
+        with ThreadPoolExecutor(len(outputs)) as pool:
+            for written in [pool.submit(log_.write, rows, batch_id) for log_, rows in outputs]:
+                written.result()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch: offset ranges, changes and rejects, each into ``batch=N``.
@@ -173,21 +210,13 @@ class KeyedStreamJob:
         """
         batch = batch.persist()
         try:
-            ranges = (batch.groupBy("topic", "partition")
-                      .agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
-                           F.count(F.lit(1)).alias("events")))
             changes, rejects = self.decoder(batch)
             if self.on_error == "fail" and rejects.limit(1).count() > 0:
                 raise ValueError(f"batch {batch_id} has undecodable messages")
             if self.operation == "insert" and not self.ignore_duplicates:
                 self._check_strict(changes, batch_id)
-            keep = [c for c in changes.columns if c in self.spec.columns or c in
-                    (keyed.SEQ, keyed.UNSET, "partition", "offset")]
-            outputs = ((self.ranges_log, ranges), (self.changes, changes.select(*keep)), (self.rejects_log, rejects))
-            with ThreadPoolExecutor(len(outputs)) as pool:
-                for written in [pool.submit(log_.write, rows, batch_id) for log_, rows in outputs]:
-                    written.result()
-            self._report(batch_id)
+            self._save(batch, changes, rejects, batch_id)
+            self._report(range(batch_id, batch_id + 1))
             for hook in self.after_batch:
                 hook(batch, batch_id)
         finally:
@@ -195,17 +224,17 @@ class KeyedStreamJob:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
-    def _report(self, batch_id: int) -> None:
-        """Log the batch's offset ranges (one row per topic partition read) and rejects."""
+    def _report(self, numbers: range) -> None:
+        """Log the offset ranges (one row per topic partition read) and rejects of these batches."""
         if not log.isEnabledFor(logging.INFO):
             return
-        written = self.ranges_log.read(self.spark).where(F.col(BATCH) == batch_id)
-        for r in written.collect():
-            log.info("batch %s read %s[%s] offsets %s until %s (%s events)", batch_id, r["topic"],
+        these = F.col(BATCH).between(numbers[0], numbers[-1])
+        for r in self.ranges_log.read(self.spark).where(these).orderBy(BATCH).collect():
+            log.info("batch %s read %s[%s] offsets %s until %s (%s events)", r[BATCH], r["topic"],
                      r["partition"], r["from_offset"], r["until_offset"], r["events"])
         rejected = self.rejects_log.read(self.spark)
         if rejected is not None:
-            log.info("batch %s rejected %s messages", batch_id, rejected.where(F.col(BATCH) == batch_id).count())
+            log.info("batches %s to %s rejected %s messages", numbers[0], numbers[-1], rejected.where(these).count())
 
     def _check_strict(self, changes: DataFrame, batch_id: int) -> None:
         """Fail the batch, before it writes, if it would insert a key twice.

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from wavelake.schemas import MESSAGES, POSITION
 
+#: Parts of a micro-batch that one task writes, each into files of its own.
+PARTS_A_TASK = 20
+
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str | list[str],
                  max_offsets_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
@@ -55,6 +58,20 @@ def topic_stream(stream: DataFrame, topics: str | list[str] | None = None) -> Da
     return stream.where(F.col("topic").isin(*names))
 
 
+def _in_parts(batch: DataFrame, limit: int) -> tuple[DataFrame, list[int]]:
+    """The messages of a micro-batch, once each, with the part (``_part``) each belongs to, and those parts in order."""
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_low")).orderBy("topic", "partition").collect()
+    if not spans:
+        return batch, []
+    groups = -(-len(spans) // limit)
+    width = limit // -(-len(spans) // groups)
+    lows = batch.sparkSession.createDataFrame([(*row, i % groups) for i, row in enumerate(spans)],
+                                              "topic string, partition int, _low long, _group int")
+    part = F.floor((F.col("offset") - F.col("_low")) / F.lit(width)) * groups + F.col("_group")
+    rows = batch.dropDuplicates(POSITION).join(F.broadcast(lows), ["topic", "partition"]).withColumn("_part", part).drop("_low", "_group").persist()
+    return rows, [row["_part"] for row in rows.select("_part").distinct().orderBy("_part").collect()]
+
+
 def bounded_batches(batch: DataFrame, limit: int) -> Iterator[tuple[int, DataFrame]]:
     """Cut a micro-batch into numbered parts of at most ``limit`` messages, in offset order.
 
@@ -63,18 +80,28 @@ def bounded_batches(batch: DataFrame, limit: int) -> Iterator[tuple[int, DataFra
     Redelivered copies are dropped.  Only the partitions and the parts' numbers reach the
     driver.
     """
-    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_low")).orderBy("topic", "partition").collect()
-    if not spans:
-        return
-    groups, tasks = -(-len(spans) // limit), 1 + limit // 10_000
-    width = limit // -(-len(spans) // groups)
-    lows = batch.sparkSession.createDataFrame([(*row, i % groups) for i, row in enumerate(spans)],
-                                              "topic string, partition int, _low long, _group int")
-    part = F.floor((F.col("offset") - F.col("_low")) / F.lit(width)) * groups + F.col("_group")
-    rows = batch.dropDuplicates(POSITION).join(F.broadcast(lows), ["topic", "partition"]).withColumn("_part", part).drop("_low", "_group").persist()
+    rows, parts = _in_parts(batch, limit)
+    try:
+        for number, part in enumerate(parts):
+            yield number, rows.where(F.col("_part") == part).select(*batch.columns).coalesce(1 + limit // 10_000)
+    finally:
+        rows.unpersist()
+
+
+def numbered_batches(batch: DataFrame, limit: int, together: int, column: str, first: int = 0) -> Iterator[tuple[range, DataFrame]]:
+    """The parts of :func:`bounded_batches`, up to ``together`` of them in one DataFrame.
+
+    ``column`` holds each message's part, numbered from ``first``.  The messages of a part are
+    in one task, and a task has about ``PARTS_A_TASK`` parts.
+    """
+    rows, parts = _in_parts(batch, limit)
     try:
-        for number, row in enumerate(rows.select("_part").distinct().orderBy("_part").collect()):
-            yield number, rows.where(F.col("_part") == row["_part"]).select(*batch.columns).coalesce(tasks)
+        for start in range(0, len(parts), together):
+            some = parts[start:start + together]
+            numbers = range(first + start, first + start + len(some))
+            names = batch.sparkSession.createDataFrame(list(zip(some, numbers)), f"_part long, {column} long")
+            yield numbers, (rows.where(F.col("_part").between(some[0], some[-1])).join(F.broadcast(names), "_part")
+                            .select(*batch.columns, column).repartition(-(-len(some) // PARTS_A_TASK), column))
     finally:
         rows.unpersist()
 
