@@ -119,6 +119,23 @@ def test_payload_batches_share_a_job(spark, writes):
     assert sum(sizes) == 700 and max(sizes) <= 100 and sorted(writes) == LOGS
 
 
+def made_measurements(n):
+    """Comma records made up for a test, with repeated ids and some records too short."""
+    return [b"short,1" if i % 50 == 7 else b"m%d,1,2,3,1700000000000,0.25,0.5,%d" % (i % 300, i) for i in range(n)]
+
+
+def test_measurement_batches_share_a_job(spark, writes):
+    bodies, work = made_measurements(700), work_dir(spark, "t")
+    table = streams.csv_measurement_sink_stream(spark, made_topic(spark, topics.CSV_TOPIC, bodies), work)
+    want = {}
+    for i, body in enumerate(bodies):
+        if body != b"short,1":
+            want.setdefault(f"m{i % 300}", i)
+    assert sorted((r["measurement_id"], r["amplitude_3"]) for r in table.collect()) == sorted(want.items())
+    sizes = batch_sizes(spark, work)
+    assert sum(sizes) == 700 and max(sizes) <= 100 and sorted(writes) == LOGS
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_compacted_readings_equal_all_changes_in_order(spark, request, which):
     root = request.getfixturevalue(which)

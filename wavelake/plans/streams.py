@@ -194,7 +194,8 @@ SINK_BATCHES = 1000
 def csv_measurement_job(spark: SparkSession, work: str, operation: str = "insert",
                         batch_messages: int | None = SINK_MESSAGES) -> KeyedStreamJob:
     """Comma measurement messages inserted into a table keyed by measurement id."""
-    return KeyedStreamJob(spark, work, STREAM_MEASUREMENTS_SPEC, operation, csv_decoder, batch_messages=batch_messages)
+    return KeyedStreamJob(spark, work, STREAM_MEASUREMENTS_SPEC, operation, csv_decoder, batch_messages=batch_messages,
+                          together=SINK_BATCHES)
 
 
 def csv_measurement_sink_stream(spark: SparkSession, root: str, work: str | None = None,
