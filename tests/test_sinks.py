@@ -136,6 +136,13 @@ def test_measurement_batches_share_a_job(spark, writes):
     assert sum(sizes) == 700 and max(sizes) <= 100 and sorted(writes) == LOGS
 
 
+def test_a_restarted_stream_shares_jobs_again(spark, writes):
+    root, work = made_topic(spark, topics.CSV_TOPIC, made_measurements(700)), work_dir(spark, "t")
+    resumed = rows_of_spark(streams.stream_restart_resume(spark, root, work, after=2))
+    assert sorted(writes) == sorted(3 * LOGS)  # two batches one by one, then all of them together
+    assert sum(batch_sizes(spark, work)) == 700 and resumed == rows_of_spark(streams.csv_measurement_sink_stream(spark, root))
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_compacted_readings_equal_all_changes_in_order(spark, request, which):
     root = request.getfixturevalue(which)

@@ -216,7 +216,8 @@ def stream_restart_resume(spark: SparkSession, root: str, work: str | None = Non
 
     A rehearsal of a crash: the job fails after it has written ``after`` batches and before
     Spark commits them, and a new job goes on from the checkpoint.  It writes those batches
-    once more in place of the first ones, so no message is lost or counted twice.
+    once more in place of the first ones, so no message is lost or counted twice.  Only the
+    first job, which must be able to stop after any batch, writes them one by one.
     """
     work = _work(spark, work, "stream_restart_resume")
     written = []
