@@ -234,7 +234,8 @@ class KeyedStreamJob:
                      r["partition"], r["from_offset"], r["until_offset"], r["events"])
         rejected = self.rejects_log.read(self.spark)
         if rejected is not None:
-            log.info("batches %s to %s rejected %s messages", numbers[0], numbers[-1], rejected.where(these).count())
+            name = f"batch {numbers[0]}" if len(numbers) == 1 else f"batches {numbers[0]} to {numbers[-1]}"
+            log.info("%s rejected %s messages", name, rejected.where(these).count())
 
     def _check_strict(self, changes: DataFrame, batch_id: int) -> None:
         """Fail the batch, before it writes, if it would insert a key twice.
